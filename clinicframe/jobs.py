@@ -9,15 +9,254 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clinicframe.plans import kpi
+from clinicframe.operators import calendar as cal_ops
+from clinicframe.plans import access, billing, care_gap, kpi, pcp, usage, visits
 from clinicframe.sources.tables import Warehouse
 
 
+def _wh(spark: SparkSession, warehouse_dir: str) -> Warehouse:
+    return Warehouse(spark, warehouse_dir)
+
+
+# Fiscal KPIs ---------------------------------------------------------------
+
 def kpi_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Monthly completed visits per specialty over the three fiscal years before the latest."""
-    return kpi.kpi_history(Warehouse(spark, warehouse_dir).appointments)
+    return kpi.kpi_history(_wh(spark, warehouse_dir).appointments)
 
 
 def kpi_current(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Seasonal monthly targets for the current fiscal year beside year-to-date actuals."""
-    return kpi.kpi_current(Warehouse(spark, warehouse_dir).appointments)
+    return kpi.kpi_current(_wh(spark, warehouse_dir).appointments)
+
+
+# New-patient access ----------------------------------------------------------
+
+def _encounters(w: Warehouse) -> DataFrame:
+    return access.eligible_encounters(w.appointments, w.charges, w.procedure_catalog, w.dim_date)
+
+
+def eligible_encounters(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Billed visit encounters from 2022 on, classed new patient or follow-up, with wait bucket."""
+    return _encounters(_wh(spark, warehouse_dir))
+
+
+def access_monthly(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Monthly new-patient wait buckets, share within ten days, new-patient ratio and median wait."""
+    return access.access_monthly(_encounters(_wh(spark, warehouse_dir)))
+
+
+def access_monthly_by_specialty(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """New-patient count, share within ten days and median wait per month and provider specialty."""
+    return access.access_monthly_by_specialty(_encounters(_wh(spark, warehouse_dir)))
+
+
+def new_patient_business_day_wait(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Median business days from booking to visit for new-patient encounters, per month."""
+    w = _wh(spark, warehouse_dir)
+    return access.new_patient_business_day_wait(_encounters(w), w.dim_date)
+
+
+def approx_new_patient_wait_quantiles(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile new-patient wait per month."""
+    return access.approx_wait_quantiles(_encounters(_wh(spark, warehouse_dir)))
+
+
+# Calendar ----------------------------------------------------------------------
+
+def calendar_integrity_check(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """One row: size, span, missing and repeated days, business days and bad month starts of dim_date."""
+    return cal_ops.calendar_integrity(_wh(spark, warehouse_dir).dim_date)
+
+
+def business_days_booking_lead(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Business days between booking and appointment, end day counted and not."""
+    w = _wh(spark, warehouse_dir)
+    return visits.business_days_booking_lead(w.appointments, w.dim_date)
+
+
+# Primary-care gaps -------------------------------------------------------------
+
+def _unassigned(w: Warehouse) -> DataFrame:
+    return care_gap.unassigned_patients(w.appointments, w.pcp_snapshot, w.patients, w.nurse_only_patients)
+
+
+def unassigned_patients(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Patients seen in primary care without a real PCP in the last three years, and their later PCP."""
+    return _unassigned(_wh(spark, warehouse_dir))
+
+
+def unassigned_patient_days(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """One row per patient per day without a PCP, up to assignment or the as-of date."""
+    w = _wh(spark, warehouse_dir)
+    return care_gap.unassigned_patient_days(_unassigned(w), w.dim_date)
+
+
+def unassigned_daily_census(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Distinct patients without a PCP on each day."""
+    w = _wh(spark, warehouse_dir)
+    return care_gap.unassigned_daily_census(_unassigned(w), w.dim_date)
+
+
+def pcp_gap_closure_rate(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Per month of last unassigned visit: patients, later assigned, median days to assignment."""
+    return care_gap.pcp_gap_closure_rate(_unassigned(_wh(spark, warehouse_dir)))
+
+
+# Appointment volume and outcomes -------------------------------------------------
+
+def approx_distinct_patients_monthly(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Rows and approximate distinct patients per specialty and month."""
+    return visits.approx_distinct_patients_monthly(_wh(spark, warehouse_dir).appointments)
+
+
+def future_booking_load(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Booked future appointments per department and week after the as-of date."""
+    return visits.future_booking_load(_wh(spark, warehouse_dir).appointments)
+
+
+def provider_daily_load(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Booked, completed, no-show and canceled appointments per visit provider and day."""
+    return visits.provider_daily_load(_wh(spark, warehouse_dir).appointments)
+
+
+def department_status_monthly(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Appointments per department and month by status, as a wide table."""
+    return visits.department_status_monthly(_wh(spark, warehouse_dir).appointments)
+
+
+def no_show_rate_monthly(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """No-show rate per specialty and month up to the as-of date."""
+    return visits.no_show_rate_monthly(_wh(spark, warehouse_dir).appointments)
+
+
+def rolling_12_month_volume(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Completed visits per specialty and month with the trailing twelve-month total."""
+    return visits.rolling_12_month_volume(_wh(spark, warehouse_dir).appointments)
+
+
+def return_visit_within_30_days(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Share of completed visits followed by another completed visit within 30 days."""
+    return visits.return_visit_within_30_days(_wh(spark, warehouse_dir).appointments)
+
+
+def patient_encounter_summary(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Per patient: appointments by outcome, first and last completed visit, specialties seen."""
+    return visits.patient_encounter_summary(_wh(spark, warehouse_dir).appointments)
+
+
+def first_specialty_visit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """First completed visit of each patient in each specialty."""
+    return visits.first_specialty_visit(_wh(spark, warehouse_dir).appointments)
+
+
+def department_monthly_wait(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Exact median and 90th percentile booking lead days per department and month."""
+    return visits.department_monthly_wait(_wh(spark, warehouse_dir).appointments)
+
+
+def age_at_visit(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Patient age in completed years on the day of each appointment."""
+    w = _wh(spark, warehouse_dir)
+    return visits.age_at_visit(w.appointments, w.patients)
+
+
+def patient_age_band_visits(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Completed visits per specialty and patient age band at the visit."""
+    w = _wh(spark, warehouse_dir)
+    return visits.patient_age_band_visits(w.appointments, w.patients)
+
+
+def visits_by_year(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Patient-by-year matrix (2021-2024) of completed visits with the busiest provider."""
+    return usage.visits_by_year(_wh(spark, warehouse_dir).appointments)
+
+
+def patient_yearly_visits(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Completed visits and providers per patient and calendar year."""
+    return usage.patient_yearly_visits(_wh(spark, warehouse_dir).appointments)
+
+
+# Order sets ----------------------------------------------------------------------
+
+def order_set_usage(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Orders by type per encounter and order set, one count column per order type."""
+    return usage.order_set_usage(_wh(spark, warehouse_dir).order_set_events)
+
+
+def order_type_monthly(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Orders per fiscal month by order type."""
+    return usage.order_type_monthly(_wh(spark, warehouse_dir).order_set_events)
+
+
+def protocol_usage_by_provider(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Use of each order-set protocol per ordering provider."""
+    return usage.protocol_usage_by_provider(_wh(spark, warehouse_dir).order_set_events)
+
+
+def top_protocols_by_subdivision(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The three most used protocols in each subdivision, by encounters."""
+    return usage.top_protocols_by_subdivision(_wh(spark, warehouse_dir).order_set_events)
+
+
+# Charges --------------------------------------------------------------------------
+
+def encounter_charge_totals(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Lines, amount, units, distinct codes and first service date per encounter."""
+    return billing.encounter_charge_totals(_wh(spark, warehouse_dir).charges)
+
+
+def charge_revenue_monthly(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Charge lines, encounters and amount per service month and code class."""
+    return billing.charge_revenue_monthly(_wh(spark, warehouse_dir).charges)
+
+
+def em_level_distribution(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Office visit code levels per visit provider and service year."""
+    w = _wh(spark, warehouse_dir)
+    return billing.em_level_distribution(w.charges, w.appointments)
+
+
+def orphan_charges(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Charge lines whose encounter is absent from the appointment table."""
+    w = _wh(spark, warehouse_dir)
+    return billing.orphan_charges(w.charges, w.appointments)
+
+
+def charges_missing_procedure(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Billed procedure ids missing from the catalog, with their volume."""
+    w = _wh(spark, warehouse_dir)
+    return billing.charges_missing_procedure(w.charges, w.procedure_catalog)
+
+
+def duplicate_charge_lines(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Charge line ids occurring more than once, with copies and distinct versions."""
+    return billing.duplicate_charge_lines(_wh(spark, warehouse_dir).charges)
+
+
+def unbilled_completed_encounters(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Completed visits up to the as-of date without a visit-level charge code."""
+    w = _wh(spark, warehouse_dir)
+    return billing.unbilled_completed_encounters(w.appointments, w.charges)
+
+
+def approx_top_cpt_codes(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The ten most billed procedure codes per service year, with line counts."""
+    return billing.top_cpt_codes(_wh(spark, warehouse_dir).charges)
+
+
+# PCP snapshots ----------------------------------------------------------------------
+
+def pcp_latest_snapshot(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Current primary-care assignment per patient."""
+    return pcp.pcp_latest_snapshot(_wh(spark, warehouse_dir).pcp_snapshot)
+
+
+def pcp_panel_size(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Panel size per primary-care provider."""
+    return pcp.pcp_panel_size(_wh(spark, warehouse_dir).pcp_snapshot)
+
+
+def pcp_assignment_episodes(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Contiguous episodes of the same PCP status and provider per patient."""
+    return pcp.pcp_assignment_episodes(_wh(spark, warehouse_dir).pcp_snapshot)
