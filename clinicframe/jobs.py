@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicframe.operators import calendar as cal_ops
-from clinicframe.plans import access, billing, care_gap, kpi, pcp, usage, visits
+from clinicframe.operators import ingest
+from clinicframe.operators.store import AppointmentStore, ingest_files
+from clinicframe.plans import access, billing, care_gap, feed, kpi, pcp, usage, visits
+from clinicframe.session import new_work_dir
 from clinicframe.sources.tables import Warehouse
 
 
@@ -260,3 +263,105 @@ def pcp_panel_size(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def pcp_assignment_episodes(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Contiguous episodes of the same PCP status and provider per patient."""
     return pcp.pcp_assignment_episodes(_wh(spark, warehouse_dir).pcp_snapshot)
+
+
+# Daily appointment feed: ingest ------------------------------------------------------
+
+def run_appointment_ingest(spark: SparkSession, warehouse_dir: str, store_root: str | None = None,
+                           files_per_commit: int | None = None) -> AppointmentStore:
+    """Apply every daily file of the feed to a committed appointment store (a fresh one by default)."""
+    root = store_root or new_work_dir(spark, "appointment-store")
+    store = AppointmentStore(spark, root)
+    return ingest_files(store, _wh(spark, warehouse_dir).appointment_drops, files_per_commit=files_per_commit)
+
+
+def ingest_appointment_drops(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Upsert every daily appointment file, in order, into one cleaned appointment table."""
+    return run_appointment_ingest(spark, warehouse_dir).table()
+
+
+def appointment_load_log(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Inserted and updated row counts per daily file, as appended by the ingest."""
+    return run_appointment_ingest(spark, warehouse_dir).log()
+
+
+def appointment_change_capture(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Merge action per daily file and accepted encounter key, as captured by the ingest."""
+    return run_appointment_ingest(spark, warehouse_dir).changes()
+
+
+def appointment_drop_validation(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Rejected daily-file rows per file, key and reason, from the ingest's quarantine table."""
+    return ingest.rejection_summary(run_appointment_ingest(spark, warehouse_dir).quarantine())
+
+
+def _replayed(w: Warehouse):
+    """The ingest's validated rows and final table, computed without writing (same result as the ingest)."""
+    return ingest.replay(w.appointment_drops)
+
+
+def clean_appointment_text(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Every raw feed row with '.0' stripped from plan and payer ids and text NULL as null."""
+    return feed.clean_appointment_text(_wh(spark, warehouse_dir).appointment_drops)
+
+
+def drop_file_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Per daily file: rows, distinct rows, missing keys, distinct keys, late rows."""
+    return feed.drop_file_profile(_wh(spark, warehouse_dir).appointment_drops)
+
+
+def null_text_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Per text column of the feed: null, text NULL, blank and filled counts."""
+    return feed.null_text_profile(_wh(spark, warehouse_dir).appointment_drops)
+
+
+def late_arriving_drop_rows(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Raw rows imported before the date of the file that carried them."""
+    return feed.late_arriving_drop_rows(_wh(spark, warehouse_dir).appointment_drops)
+
+
+def encounter_status_timeline(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """How each encounter's status moved across the daily files."""
+    v = ingest.validate(_wh(spark, warehouse_dir).appointment_drops)
+    return feed.encounter_status_timeline(v.accepted)
+
+
+def stale_version_overwrites(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Encounters set back to Scheduled by their last file after an earlier outcome."""
+    v = ingest.validate(_wh(spark, warehouse_dir).appointment_drops)
+    return feed.stale_version_overwrites(v.accepted)
+
+
+def drop_vs_reporting_status_mismatch(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Encounters whose ingested status disagrees with the reporting appointment table."""
+    w = _wh(spark, warehouse_dir)
+    v, applied = _replayed(w)
+    return feed.drop_vs_reporting_status_mismatch(applied.table, v.accepted, w.appointments)
+
+
+def visit_cycle_times(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Median clinic cycle times per department and month."""
+    return feed.visit_cycle_times(_replayed(_wh(spark, warehouse_dir))[1].table)
+
+
+def vital_signs_parse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Typed vital signs per completed encounter of the ingested table."""
+    return feed.vital_signs_parse(_replayed(_wh(spark, warehouse_dir))[1].table)
+
+
+def payer_mix_by_fiscal_year(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Completed encounters per fiscal year and financial class with shares."""
+    w = _wh(spark, warehouse_dir)
+    return feed.payer_mix_by_fiscal_year(_replayed(w)[1].table, w.dim_date)
+
+
+def business_days_cancel_notice(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Business days of notice between each cancellation and its appointment."""
+    w = _wh(spark, warehouse_dir)
+    return feed.business_days_cancel_notice(_replayed(w)[1].table, w.dim_date)
+
+
+def cancellation_reasons_monthly(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Cancellations per month and reason with median business days of notice."""
+    w = _wh(spark, warehouse_dir)
+    return feed.cancellation_reasons_monthly(_replayed(w)[1].table, w.dim_date)

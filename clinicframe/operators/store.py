@@ -1,0 +1,155 @@
+"""Committed appointment table with its load log, change capture and quarantine.
+
+Layout under one root folder (on the cluster's shared file system)::
+
+    table/commit=N/        snapshot of the appointment table after commit N
+    changes/commit=N/      captured merge actions of commit N
+    log/commit=N/          load-log rows of commit N (one per file with accepted rows)
+    quarantine/commit=N/   rejected input rows of commit N, whole, with the reason
+    files/commit=N/        the daily files applied by commit N
+    commits/N              empty marker: commit N is complete
+
+A commit writes its outputs (overwriting any partial attempt) and then the
+marker, so a reader only sees complete commits. A restart resumes from the
+newest marker, with the first file not yet committed; a file is never applied
+twice. Each snapshot is read back from storage by the next commit, which cuts
+the lineage.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clinicframe.operators import ingest
+from clinicframe.schemas import APPOINTMENT_FILE_COLUMNS, APPOINTMENT_FILE_SCHEMA, SOURCE_FILE
+
+
+class AppointmentStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # -- file system -----------------------------------------------------------
+    def _path(self, *parts: str):
+        jvm = self.spark.sparkContext._jvm
+        return jvm.org.apache.hadoop.fs.Path("/".join([self.root, *parts]))
+
+    def _fs(self):
+        return self._path().getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def committed(self) -> list[int]:
+        fs = self._fs()
+        marker_dir = self._path("commits")
+        if not fs.exists(marker_dir):
+            return []
+        return sorted(int(s.getPath().getName()) for s in fs.listStatus(marker_dir)
+                      if s.getPath().getName().isdigit())
+
+    def latest(self) -> int:
+        done = self.committed()
+        return done[-1] if done else 0
+
+    def _mark(self, n: int) -> None:
+        self._fs().create(self._path("commits", str(n)), True).close()
+
+    def _part(self, kind: str, n: int) -> str:
+        return f"{self.root}/{kind}/commit={n}"
+
+    # -- reading ---------------------------------------------------------------
+    def _read_parts(self, kind: str, schema: T.StructType) -> DataFrame:
+        latest = self.latest()
+        if latest == 0:
+            return self.spark.createDataFrame([], schema)
+        paths = [self._part(kind, n) for n in self.committed()]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def table(self) -> DataFrame:
+        """The appointment table after the newest complete commit."""
+        latest = self.latest()
+        if latest == 0:
+            return self.spark.createDataFrame([], APPOINTMENT_FILE_SCHEMA)
+        return self.spark.read.schema(APPOINTMENT_FILE_SCHEMA).parquet(self._part("table", latest))
+
+    def log(self) -> DataFrame:
+        return self._read_parts("log", LOG_SCHEMA)
+
+    def changes(self) -> DataFrame:
+        return self._read_parts("changes", CHANGES_SCHEMA)
+
+    def quarantine(self) -> DataFrame:
+        return self._read_parts("quarantine", QUARANTINE_SCHEMA)
+
+    def applied_files(self) -> list[str]:
+        if self.latest() == 0:
+            return []
+        rows = self._read_parts("files", FILES_SCHEMA).select(SOURCE_FILE).collect()
+        return sorted(r[0] for r in rows)
+
+    # -- writing ---------------------------------------------------------------
+    def commit(self, drops: DataFrame, files: list[str]) -> int:
+        """Validate and apply ``files`` (rows of ``drops`` with those names) as one commit; returns its number.
+
+        Files already committed are skipped, so replaying a batch is harmless.
+        """
+        done = set(self.applied_files())
+        files = sorted(f for f in files if f not in done)
+        if not files:
+            return self.latest()
+        n = self.latest() + 1
+        prev = None if n == 1 else self.table()
+        staged = drops.filter(F.col(SOURCE_FILE).isin(files))
+        v = ingest.validate(staged)
+        applied = ingest.apply_files(prev, v.accepted, files)
+        ranked = applied.ranked.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            applied.table.write.mode("overwrite").parquet(self._part("table", n))
+            applied.changes.write.mode("overwrite").parquet(self._part("changes", n))
+            applied.log.write.mode("overwrite").parquet(self._part("log", n))
+            v.rejected.select(*APPOINTMENT_FILE_COLUMNS, SOURCE_FILE, "reason").write.mode("overwrite").parquet(
+                self._part("quarantine", n))
+            self.spark.createDataFrame([(f,) for f in files], FILES_SCHEMA).coalesce(1).write.mode(
+                "overwrite").parquet(self._part("files", n))
+        finally:
+            ranked.unpersist()
+        self._mark(n)
+        return n
+
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("import_date", T.DateType()),
+    T.StructField("rows_inserted", T.LongType()),
+    T.StructField("rows_updated", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+])
+CHANGES_SCHEMA = T.StructType([
+    T.StructField("action", T.StringType()),
+    T.StructField("src_csn", T.StringType()),
+    T.StructField("src_import_date", T.DateType()),
+    T.StructField("file_name", T.StringType()),
+])
+QUARANTINE_SCHEMA = T.StructType(
+    list(APPOINTMENT_FILE_SCHEMA.fields)
+    + [T.StructField(SOURCE_FILE, T.StringType()), T.StructField("reason", T.StringType())]
+)
+FILES_SCHEMA = T.StructType([T.StructField(SOURCE_FILE, T.StringType())])
+
+
+def ingest_files(store: AppointmentStore, drops: DataFrame, files_per_commit: int | None = None,
+                 max_commits: int | None = None) -> AppointmentStore:
+    """Apply every daily file of ``drops`` not yet committed, in name order.
+
+    ``files_per_commit`` bounds the files per commit (None: all pending files in
+    one commit, the fastest catch-up); ``max_commits`` stops early, as a planned
+    pause. Running again resumes with the first file not committed.
+    """
+    pending = [f for f in ingest.file_names(drops) if f not in set(store.applied_files())]
+    size = files_per_commit or max(len(pending), 1)
+    chunks = [pending[i:i + size] for i in range(0, len(pending), size)]
+    for i, chunk in enumerate(chunks):
+        if max_commits is not None and i >= max_commits:
+            break
+        store.commit(drops, chunk)
+    return store
