@@ -92,7 +92,8 @@ def rolling_12_month_volume(appointments: DataFrame) -> DataFrame:
     return monthly.select(
         SPEC, "month_start",
         F.col("monthly_visits").cast("long"),
-        F.sum("monthly_visits").over(w).cast("long").alias("rolling_12_visits"),
+        F.when(F.col("month_start").isNotNull(), F.sum("monthly_visits").over(w)).cast("long").alias(
+            "rolling_12_visits"),
     )
 
 
