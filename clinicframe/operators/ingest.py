@@ -100,6 +100,7 @@ def row_reason() -> Column:
 class Validated:
     accepted: DataFrame   # source_file, csn, row (struct of the 51 columns): one per file and csn
     rejected: DataFrame   # the rejected input rows, whole, with source_file and reason
+    groups: DataFrame     # per (file, csn) smallest and largest row, the input of both
 
 
 def validate(drops: DataFrame) -> Validated:
@@ -121,7 +122,7 @@ def validate(drops: DataFrame) -> Validated:
         "reason", F.lit(CONFLICTING_DUPLICATE)
     )
     rejected = tagged.filter(F.col("reason").isNotNull()).unionByName(conflicting_rows)
-    return Validated(accepted, rejected)
+    return Validated(accepted, rejected, groups)
 
 
 def rejection_summary(rejected: DataFrame) -> DataFrame:

@@ -103,6 +103,7 @@ class AppointmentStore:
         staged = drops.filter(F.col(SOURCE_FILE).isin(files))
         v = ingest.validate(staged)
         applied = ingest.apply_files(prev, v.accepted, files)
+        groups = v.groups.persist(StorageLevel.MEMORY_AND_DISK)
         ranked = applied.ranked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             applied.table.write.mode("overwrite").parquet(self._part("table", n))
@@ -114,6 +115,7 @@ class AppointmentStore:
                 "overwrite").parquet(self._part("files", n))
         finally:
             ranked.unpersist()
+            groups.unpersist()
         self._mark(n)
         return n
 
