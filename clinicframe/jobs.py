@@ -8,11 +8,13 @@ wire tables to the plans in :mod:`clinicframe.plans`; all logic lives there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinicframe.operators import calendar as cal_ops
 from clinicframe.operators import ingest
 from clinicframe.operators.store import AppointmentStore, ingest_files
-from clinicframe.plans import access, billing, care_gap, feed, kpi, pcp, usage, visits
+from clinicframe.plans import access, billing, care_gap, feed, forecast, identity, kpi, no_show, pcp, reporting, \
+    usage, visits
 from clinicframe.session import new_work_dir
 from clinicframe.sources.tables import Warehouse
 
@@ -365,3 +367,69 @@ def cancellation_reasons_monthly(spark: SparkSession, warehouse_dir: str) -> Dat
     """Cancellations per month and reason with median business days of notice."""
     w = _wh(spark, warehouse_dir)
     return feed.cancellation_reasons_monthly(_replayed(w)[1].table, w.dim_date)
+
+
+# Identity, model and forecast ------------------------------------------------------
+
+def patient_identity_linkage(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Connected clusters of clinical and billing patient ids that share encounters."""
+    w = _wh(spark, warehouse_dir)
+    return identity.patient_identity_linkage(w.appointments, w.charges)
+
+
+def no_show_risk_model(spark: SparkSession, warehouse_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train a no-show model on outcomes up to 2025-06-30, save it, score Jul-Oct 2025 visits."""
+    w = _wh(spark, warehouse_dir)
+    path = model_path or new_work_dir(spark, "no-show-model")
+    return no_show.train_and_score(w.appointments, w.patients, path)
+
+
+def visit_volume_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Forecast completed visits per specialty and month of the next fiscal year."""
+    return forecast.visit_volume_forecast(_wh(spark, warehouse_dir).appointments)
+
+
+def build_reporting_appointments(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The reporting appointment table derived from the ingested daily feed."""
+    w = _wh(spark, warehouse_dir)
+    return reporting.build_reporting_appointments(_replayed(w)[1].table, w.dim_date)
+
+
+def refresh_clinic_reports(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily entry point: ingest pending daily files, rebuild the reporting table, rewrite the reports.
+
+    Reports that read appointments use the reporting table rebuilt from the
+    refreshed ingest; the others read the warehouse tables. Returns a manifest
+    (report, path, n_rows) of the written report tables.
+    """
+    w = _wh(spark, warehouse_dir)
+    root = out_dir or new_work_dir(spark, "clinic-reports")
+    store = run_appointment_ingest(spark, warehouse_dir, store_root=f"{root}/appointment-store")
+    rpt_path = f"{root}/reports/reporting_appointments"
+    reporting.build_reporting_appointments(store.table(), w.dim_date).write.mode("overwrite").parquet(rpt_path)
+    appts = spark.read.parquet(rpt_path)
+    unassigned = care_gap.unassigned_patients(appts, w.pcp_snapshot, w.patients, w.nurse_only_patients)
+    encounters = access.eligible_encounters(appts, w.charges, w.procedure_catalog, w.dim_date)
+    reports = {
+        "kpi_history": kpi.kpi_history(appts),
+        "kpi_current": kpi.kpi_current(appts),
+        "eligible_encounters": encounters,
+        "access_monthly": access.access_monthly(encounters),
+        "unassigned_patients": unassigned,
+        "unassigned_patient_days": care_gap.unassigned_patient_days(unassigned, w.dim_date),
+        "visits_by_year": usage.visits_by_year(appts),
+        "order_set_usage": usage.order_set_usage(w.order_set_events),
+        "appointment_load_log": store.log(),
+    }
+    counts = []
+    for name, df in reports.items():
+        path = f"{root}/reports/{name}"
+        df.write.mode("overwrite").parquet(path)
+        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(
+            F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows"))
+    counts.append(appts.agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(
+        F.lit("reporting_appointments").alias("report"), F.lit(rpt_path).alias("path"), "n_rows"))
+    manifest = counts[0]
+    for c in counts[1:]:
+        manifest = manifest.unionByName(c)
+    return manifest
