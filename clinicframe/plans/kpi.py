@@ -44,33 +44,34 @@ def monthly_specialty_volume(appointments: DataFrame) -> DataFrame:
 
 
 def kpi_history_from_volume(volume: DataFrame, years: int = 3) -> DataFrame:
+    """History rows from the monthly aggregate, using windows only (no self-joins).
+
+    The same month a year earlier is a range frame of exactly -12 months over
+    the month number; the previous fiscal year with rows is the largest
+    (year, total) pair among strictly earlier years of the specialty.
+    """
     m = volume.filter(
         (F.col("visits") > 0)
         & (F.col("fiscal_year") >= F.col("latest_fiscal_year") - years)
         & (F.col("fiscal_year") <= F.col("latest_fiscal_year") - 1)
     ).select("fiscal_year", "month_start", SPEC, F.col("visits").alias("specialty_monthly_total"))
 
+    month_no = F.year("month_start") * 12 + F.month("month_start")
     m = m.withColumn(
         "specialty_fy_total", F.sum("specialty_monthly_total").over(Window.partitionBy(SPEC, "fiscal_year"))
     )
-
-    yearly = m.select(SPEC, "fiscal_year", "specialty_fy_total").distinct()
-    yearly = yearly.withColumn(
-        "prior_fy_total", F.lag("specialty_fy_total").over(Window.partitionBy(SPEC).orderBy("fiscal_year"))
-    ).select(SPEC, "fiscal_year", "prior_fy_total")
-
-    prev = m.select(
-        F.col(SPEC).alias("p_spec"),
-        F.add_months("month_start", 12).alias("p_next_month"),
-        F.col("specialty_monthly_total").alias("previous_year_monthly_total"),
-    )
-    joined = (
-        m.join(prev, (m[SPEC] == prev["p_spec"]) & (m["month_start"] == prev["p_next_month"]), "left")
-        .join(yearly, [SPEC, "fiscal_year"], "left")
+    year_ago = Window.partitionBy(SPEC).orderBy(month_no).rangeBetween(-12, -12)
+    earlier_years = Window.partitionBy(SPEC).orderBy("fiscal_year").rangeBetween(Window.unboundedPreceding, -1)
+    m = m.withColumn(
+        "previous_year_monthly_total",
+        F.when(F.col("month_start").isNotNull(), F.sum("specialty_monthly_total").over(year_ago)),
+    ).withColumn(
+        "prior_fy_total",
+        F.max(F.struct("fiscal_year", "specialty_fy_total")).over(earlier_years)["specialty_fy_total"],
     )
     has_spec = F.col(SPEC).isNotNull()
     prevm = F.col("previous_year_monthly_total")
-    return joined.select(
+    return m.select(
         "fiscal_year",
         "month_start",
         SPEC,
@@ -104,63 +105,76 @@ def kpi_current(appointments: DataFrame, years: int = 3, growth: str = config.TA
     best year grown by ``growth``. Actuals: completed visits of the latest fiscal
     year with running totals; months without a target are dropped from the output
     but still count in the running figures.
-    """
-    volume = monthly_specialty_volume(appointments)
-    hist = kpi_history_from_volume(volume, years)
 
+    Everything is computed in one pass over the monthly aggregate: windows give
+    each row its history and running figures, each row then emits its target
+    part (moved a year on) and/or its actual part, and a small aggregate on
+    (specialty, month) pairs them, which is the left join of targets to actuals.
+    """
+    v = monthly_specialty_volume(appointments)
+    latest = F.col("latest_fiscal_year")
+    is_hist = (F.col("visits") > 0) & (F.col("fiscal_year") >= latest - years) & (F.col("fiscal_year") <= latest - 1)
+    hist_visits = F.when(is_hist, F.col("visits"))
+    v = v.withColumn("fy_total", F.sum(hist_visits).over(Window.partitionBy(SPEC, "fiscal_year")))
+    v = v.withColumn("share", F.when(is_hist, ratio("visits", "fy_total", 4)))
     seasonal = Window.partitionBy(SPEC, F.month("month_start"))
-    by_spec = Window.partitionBy(SPEC)
-    targets = (
-        hist.select(
-            "month_start", SPEC, "fiscal_year",
-            F.sum("annualized_weighted_avg").over(seasonal).alias("share_sum"),
-            F.count("annualized_weighted_avg").over(seasonal).alias("share_n"),
-            F.max("specialty_fy_total").over(by_spec).alias("best_year"),
-            F.max("fiscal_year").over(Window.partitionBy()).alias("last_year"),
-        )
-        .filter(F.col("fiscal_year") == F.col("last_year"))
+    v = (
+        v.withColumn("share_sum", F.sum("share").over(seasonal))
+        .withColumn("share_n", F.count("share").over(seasonal))
+        .withColumn("best_year", F.max(F.when(is_hist, F.col("fy_total"))).over(Window.partitionBy(SPEC)))
+        .withColumn("last_year", F.max(F.when(is_hist, F.col("fiscal_year"))).over(Window.partitionBy()))
     )
+    is_actual = (F.col("fiscal_year") == latest) & (F.col("visits") > 0)
+    running = (
+        Window.partitionBy(SPEC, "fiscal_year").orderBy("month_start")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    v = (
+        v.withColumn("visits_ytd", F.sum(F.when(is_actual, F.col("visits"))).over(running))
+        .withColumn("months_so_far", F.count(F.when(is_actual, F.lit(1))).over(running))
+    )
+
     mean_share = round_to(
         F.when(F.col("share_n") > 0, F.col("share_sum") / F.col("share_n").cast("decimal(20,0)")), 6
     )
     fy_target = F.when(
         F.col(SPEC).isNotNull(), F.col("best_year").cast("decimal(20,0)") * F.lit(growth).cast("decimal(4,2)")
     ).cast("decimal(18,2)")
-    targets = targets.select(
-        F.add_months("month_start", 12).alias("month_start"),
-        SPEC,
+    target = F.when(is_hist & (F.col("fiscal_year") == F.col("last_year")), F.struct(
         mean_share.alias("target_weighted_average"),
         fy_target.alias("fiscal_year_target"),
-    ).withColumn(
-        "target_average_monthly_volume",
-        round_to(F.col("target_weighted_average") * F.col("fiscal_year_target"), 6),
-    )
-
-    running = (
-        Window.partitionBy("a_spec", "fiscal_year").orderBy("a_month_start")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    actuals = (
-        volume.filter((F.col("fiscal_year") == F.col("latest_fiscal_year")) & (F.col("visits") > 0))
-        .select(
-            F.col("month_start").alias("a_month_start"),
-            F.col(SPEC).alias("a_spec"),
-            "fiscal_year", "fiscal_period",
-            F.col("visits").cast("long").alias("visits"),
-        )
-        .withColumn("visits_ytd", F.sum("visits").over(running))
-        .withColumn("months_so_far", F.count(F.lit(1)).over(running))
-        .withColumn("annual_volume_projection", ratio("visits_ytd", "months_so_far", 6))
-    )
-    out = targets.join(
-        actuals,
-        (targets["month_start"] == actuals["a_month_start"]) & (targets[SPEC] == actuals["a_spec"]),
-        "left",
-    )
-    return out.select(
-        "month_start", SPEC, "target_weighted_average", "fiscal_year_target", "target_average_monthly_volume",
-        "fiscal_year", "fiscal_period", "visits",
+        round_to(mean_share * fy_target, 6).alias("target_average_monthly_volume"),
+    ))
+    pairs_with_target = is_actual & F.col(SPEC).isNotNull() & F.col("month_start").isNotNull()
+    actual = F.when(pairs_with_target, F.struct(
+        F.col("fiscal_year").alias("fiscal_year"),
+        F.col("fiscal_period").alias("fiscal_period"),
+        F.col("visits").cast("long").alias("visits"),
         F.col("visits_ytd").cast("long").alias("visits_ytd"),
         F.col("months_so_far").cast("long").alias("months_so_far"),
-        "annual_volume_projection",
+        ratio("visits_ytd", "months_so_far", 6).alias("annual_volume_projection"),
+    ))
+    parts = v.select(
+        SPEC,
+        F.explode(F.array(
+            F.struct(F.add_months("month_start", 12).alias("m"), target.alias("t"),
+                     F.lit(None).cast(_type_of(actual, v)).alias("a")),
+            F.struct(F.col("month_start").alias("m"), F.lit(None).cast(_type_of(target, v)).alias("t"),
+                     actual.alias("a")),
+        )).alias("p"),
+    ).filter(F.col("p.t").isNotNull() | F.col("p.a").isNotNull())
+    # Targets are unique per (specialty, month), nulls included; actual parts are only emitted for
+    # non-null keys, so a null specialty or month never pairs, as with an equi-join.
+    merged = parts.groupBy(SPEC, F.col("p.m").alias("month_start")).agg(
+        F.max("p.t").alias("t"), F.max("p.a").alias("a")
+    ).filter(F.col("t").isNotNull())
+    return merged.select(
+        "month_start", SPEC, "t.target_weighted_average", "t.fiscal_year_target", "t.target_average_monthly_volume",
+        "a.fiscal_year", "a.fiscal_period", "a.visits", "a.visits_ytd", "a.months_so_far",
+        "a.annual_volume_projection",
     )
+
+
+def _type_of(col, df: DataFrame):
+    """The data type an expression has over ``df`` (resolved by analysis, no job runs)."""
+    return df.select(col.alias("x")).schema["x"].dataType
