@@ -100,29 +100,32 @@ def row_reason() -> Column:
 class Validated:
     accepted: DataFrame   # source_file, csn, row (struct of the 51 columns): one per file and csn
     rejected: DataFrame   # the rejected input rows, whole, with source_file and reason
-    groups: DataFrame     # per (file, csn) smallest and largest row, the input of both
+    groups: DataFrame     # distinct rows with their version count per (file, csn), the input of both
 
 
 def validate(drops: DataFrame) -> Validated:
     """Split staged file rows into accepted (one per file and csn) and rejected rows with a reason.
 
-    Repeats and conflicts are found with one aggregate per (file, csn): the row
-    count and the smallest and largest row. Equal smallest and largest rows mean
-    every row of the group is the same, so it is accepted once; otherwise the
-    group is a conflicting duplicate.
+    Exact repeats are removed with a hash aggregate over all columns (combined
+    map-side, so a row repeated very many times costs one row after the map
+    stage); the distinct versions left per (file, csn) are then counted. One
+    version is accepted; several are a conflicting duplicate.
     """
     row = F.struct(*[F.col(c) for c in APPOINTMENT_FILE_COLUMNS])
     tagged = drops.withColumn("reason", row_reason())
     ok = tagged.filter(F.col("reason").isNull()).drop("reason")
-    groups = ok.groupBy(SOURCE_FILE, "csn").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    same = F.col("lo").eqNullSafe(F.col("hi"))
-    accepted = groups.filter(same).select(SOURCE_FILE, "csn", F.col("lo").alias("row"))
-    conflicts = groups.filter(~same).select(SOURCE_FILE, "csn")
+    # After the map-side dedupe, one hash partitioning on csn serves both the version count per
+    # (file, csn) and the later ranking per csn, so the feed is shuffled once more, not twice.
+    versions = ok.dropDuplicates().repartition("csn").withColumn(
+        "n_versions", F.count(F.lit(1)).over(Window.partitionBy(SOURCE_FILE, "csn"))
+    )
+    accepted = versions.filter(F.col("n_versions") == 1).select(SOURCE_FILE, "csn", row.alias("row"))
+    conflicts = versions.filter(F.col("n_versions") > 1).select(SOURCE_FILE, "csn").distinct()
     conflicting_rows = ok.join(conflicts, [SOURCE_FILE, "csn"], "left_semi").withColumn(
         "reason", F.lit(CONFLICTING_DUPLICATE)
     )
     rejected = tagged.filter(F.col("reason").isNotNull()).unionByName(conflicting_rows)
-    return Validated(accepted, rejected, groups)
+    return Validated(accepted, rejected, versions)
 
 
 def rejection_summary(rejected: DataFrame) -> DataFrame:
