@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clinicframe.operators import calendar as cal_ops
 from clinicframe.operators import ingest
+from clinicframe.operators.ordering import ordered_report
 from clinicframe.operators.store import AppointmentStore, ingest_files
 from clinicframe.plans import access, billing, care_gap, feed, forecast, identity, kpi, no_show, pcp, reporting, \
     usage, visits
@@ -32,7 +33,8 @@ def kpi_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def kpi_current(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Seasonal monthly targets for the current fiscal year beside year-to-date actuals."""
-    return kpi.kpi_current(_wh(spark, warehouse_dir).appointments)
+    return ordered_report(kpi.kpi_current(_wh(spark, warehouse_dir).appointments),
+                          ["dept_specialty_name", "month_start"])
 
 
 # New-patient access ----------------------------------------------------------
@@ -48,7 +50,7 @@ def eligible_encounters(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def access_monthly(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Monthly new-patient wait buckets, share within ten days, new-patient ratio and median wait."""
-    return access.access_monthly(_encounters(_wh(spark, warehouse_dir)))
+    return ordered_report(access.access_monthly(_encounters(_wh(spark, warehouse_dir))), ["year_month"])
 
 
 def access_monthly_by_specialty(spark: SparkSession, warehouse_dir: str) -> DataFrame:

@@ -289,3 +289,13 @@ def test_visits_by_year_busiest_provider(spark):
     assert (out["a"].y2021, out["a"].y2022, out["a"].y2023) == (None, 3, None)
     assert (out["b"].y2021, out["b"].y2022, out["b"].y2023, out["b"].y2024) == (None, None, None, None)
     assert "c" not in out
+
+
+def test_ordered_reports(spark):
+    from clinicframe import jobs
+    base = scale_dir("odd")
+    rows = jobs.kpi_current(spark, base).select("dept_specialty_name", "month_start").collect()
+    keys = [((r[0] is not None, r[0] or ""), (r[1] is not None, r[1] or D(1, 1, 1))) for r in rows]
+    assert keys == sorted(keys)
+    months = [r.year_month for r in jobs.access_monthly(spark, base).collect()]
+    assert months == sorted(months)
