@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clinicframe import config
 from clinicframe.functions.dates import age_in_years
 from clinicframe.functions.text import norm, read_int, report_label
+from clinicframe.operators.joins import skew_split_join
 
 CATEGORICAL = ("specialty", "department", "slot_weekday", "slot_hour", "slot_month", "booked_weekday",
                "lead_band", "age_band", "sex")
@@ -31,12 +32,12 @@ NUMERIC = ("lead_days_capped", "lead_missing", "age_years_capped")
 def booking_features(appointments: DataFrame, patients: DataFrame) -> DataFrame:
     """One feature row per appointment, from columns known at booking (never the outcome)."""
     people = patients.select("mrn", "birth_date", F.upper(F.trim("sex")).alias("sex"))
-    a = appointments.select(
+    a = skew_split_join(appointments.select(
         "csn", "mrn", "appt_date", "appt_time", "appt_made_date", "appt_status",
         report_label("dept_specialty_name").alias("specialty"),
         F.col("department_name").alias("department"),
         read_int("days_to_appt").alias("lead_days"),
-    ).join(people, "mrn", "left")
+    ), people, "mrn", "left")
     lead = F.when(F.col("lead_days") >= 0, F.col("lead_days"))
     age = age_in_years("birth_date", "appt_date")
     lead_band = (
