@@ -435,3 +435,14 @@ def refresh_clinic_reports(spark: SparkSession, warehouse_dir: str, out_dir: str
     for c in counts[1:]:
         manifest = manifest.unionByName(c)
     return manifest
+
+
+def specialty_target_attainment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Visits against the seasonal monthly target per specialty, with the cumulative gap."""
+    return ordered_report(kpi.specialty_target_attainment(_wh(spark, warehouse_dir).appointments),
+                          ["dept_specialty_name", "month_start"])
+
+
+def provider_no_show_rate(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """No-show rate per visit provider and fiscal quarter up to the as-of date."""
+    return visits.provider_no_show_rate(_wh(spark, warehouse_dir).appointments)

@@ -178,3 +178,25 @@ def kpi_current(appointments: DataFrame, years: int = 3, growth: str = config.TA
 def _type_of(col, df: DataFrame):
     """The data type an expression has over ``df`` (resolved by analysis, no job runs)."""
     return df.select(col.alias("x")).schema["x"].dataType
+
+
+def specialty_target_attainment(appointments: DataFrame, years: int = 3,
+                                growth: str = config.TARGET_GROWTH) -> DataFrame:
+    """Per specialty and target month of the current fiscal year: visits against the seasonal target.
+
+    attainment = visits / monthly target (4 places; null without visits);
+    cumulative target and visits run over the specialty's target months in
+    order, and cumulative_gap = cumulative visits - cumulative target.
+    """
+    cur = kpi_current(appointments, years, growth)
+    running = Window.partitionBy(SPEC).orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    target = F.col("target_average_monthly_volume")
+    visits = F.coalesce(F.col("visits"), F.lit(0)).cast("decimal(20,0)")
+    attainment = F.when(F.col("visits").isNotNull() & (target > 0), F.round(F.col("visits") / target, 4))
+    return cur.select(
+        "month_start", SPEC, "target_average_monthly_volume", "visits",
+        attainment.cast("decimal(18,4)").alias("attainment"),
+        F.sum(target).over(running).cast("decimal(18,6)").alias("cumulative_target"),
+        F.sum(F.coalesce(F.col("visits"), F.lit(0))).over(running).cast("long").alias("cumulative_visits"),
+        (F.sum(visits).over(running) - F.sum(target).over(running)).cast("decimal(18,6)").alias("cumulative_gap"),
+    )

@@ -197,3 +197,24 @@ def business_days_booking_lead(appointments: DataFrame, calendar: DataFrame) ->
     both = business_days_between(inc, calendar, "appt_made_date", "appt_time", "exc",
                                  out="lead_business_days_exc")
     return both.select("csn", "appt_made_date", "appt_time", "lead_business_days_inc", "lead_business_days_exc")
+
+
+def provider_no_show_rate(appointments: DataFrame, as_of: dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """No-show share per visit provider and fiscal quarter, over outcomes up to ``as_of``.
+
+    fiscal_quarter = 1 + (fiscal period - 1) / 3, the period being the month of fiscal_yearmonth.
+    """
+    s = norm("appt_status")
+    quarter = ((F.month("fiscal_yearmonth") - 1) / 3).cast("int") + 1
+    agg = appointments.filter(
+        (F.col("appt_date") <= F.lit(as_of)) & F.col("visit_prov_id").isNotNull()
+        & s.isin(config.COMPLETED, config.NO_SHOW)
+    ).groupBy("visit_prov_id", "fiscal_year", quarter.alias("fiscal_quarter")).agg(
+        F.count_if(s == config.COMPLETED).alias("c"),
+        F.count_if(s == config.NO_SHOW).alias("n"),
+    )
+    return agg.select(
+        "visit_prov_id", F.col("fiscal_year").cast("int"), F.col("fiscal_quarter").cast("int"),
+        F.col("c").cast("long").alias("n_completed"), F.col("n").cast("long").alias("n_no_show"),
+        ratio("n", F.col("c") + F.col("n"), 4, 6).alias("no_show_rate"),
+    )

@@ -299,3 +299,13 @@ def test_ordered_reports(spark):
     assert keys == sorted(keys)
     months = [r.year_month for r in jobs.access_monthly(spark, base).collect()]
     assert months == sorted(months)
+
+
+def test_target_attainment_worked_example(spark):
+    out = {(r.month_start.year, r.month_start.month): r
+           for r in kpi.specialty_target_attainment(kpi_rows(spark)).collect()}
+    jan, feb, apr = out[(2024, 1)], out[(2024, 2)], out[(2024, 4)]
+    assert (float(jan.attainment), float(jan.cumulative_target), jan.cumulative_visits) == (0.3463, 23.1, 8)
+    assert feb.attainment is None and float(feb.cumulative_target) == 47.25 and float(feb.cumulative_gap) == -39.25
+    assert (float(apr.attainment), float(apr.cumulative_target), apr.cumulative_visits,
+            float(apr.cumulative_gap)) == (1.0714, 55.65, 17, -38.65)
