@@ -59,5 +59,6 @@ def floor_day(ts: str | Column) -> Column:
 def minutes_between(start: str | Column, end: str | Column) -> Column:
     """Minutes from start to end, fractional; null unless both are present and end is not before start."""
     s, e = _c(start), _c(end)
-    micros = F.unix_micros(e.cast("timestamp")) - F.unix_micros(s.cast("timestamp"))
+    # Wall-clock difference: no session time zone (and so no daylight-saving shift) is involved.
+    micros = F.timestamp_diff("MICROSECOND", s, e)
     return F.when(s.isNotNull() & e.isNotNull() & (e >= s), micros / F.lit(60_000_000.0))
