@@ -408,7 +408,7 @@ def refresh_clinic_reports(spark: SparkSession, warehouse_dir: str, out_dir: str
     root = out_dir or new_work_dir(spark, "clinic-reports")
     store = run_appointment_ingest(spark, warehouse_dir, store_root=f"{root}/appointment-store")
     rpt_path = f"{root}/reports/reporting_appointments"
-    reporting.build_reporting_appointments(store.table(), w.dim_date).write.mode("overwrite").parquet(rpt_path)
+    reporting.build_reporting_appointments(store.table(), w.dim_date).write.parquet(rpt_path)
     appts = spark.read.parquet(rpt_path)
     unassigned = care_gap.unassigned_patients(appts, w.pcp_snapshot, w.patients, w.nurse_only_patients)
     encounters = access.eligible_encounters(appts, w.charges, w.procedure_catalog, w.dim_date)
@@ -426,7 +426,7 @@ def refresh_clinic_reports(spark: SparkSession, warehouse_dir: str, out_dir: str
     counts = []
     for name, df in reports.items():
         path = f"{root}/reports/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows"))
     counts.append(appts.agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(

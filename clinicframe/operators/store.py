@@ -2,22 +2,25 @@
 
 Layout under one root folder (on the cluster's shared file system)::
 
-    table/commit=N/        snapshot of the appointment table after commit N
-    changes/commit=N/      captured merge actions of commit N
-    log/commit=N/          load-log rows of commit N (one per file with accepted rows)
-    quarantine/commit=N/   rejected input rows of commit N, whole, with the reason
-    files/commit=N/        the daily files applied by commit N
-    commits/N              empty marker: commit N is complete
-
-A commit writes its outputs (overwriting any partial attempt) and then the
-marker, so a reader only sees complete commits. A restart resumes from the
-newest marker, with the first file not yet committed; a file is never applied
-twice. Each snapshot is read back from storage by the next commit, which cuts
-the lineage.
+    table/commit=N/attempt=T/        snapshot of the appointment table after commit N
+    changes/commit=N/attempt=T/      captured merge actions of commit N
+    log/commit=N/attempt=T/          load-log rows of commit N (one per file with accepted rows)
+    quarantine/commit=N/attempt=T/   rejected input rows of commit N, whole, with the reason
+    files/commit=N/attempt=T/        the daily files applied by commit N
+    commits/N-T                      empty marker: attempt T of commit N is complete
+
+Every attempt writes to its own new folders and then its marker, so a reader
+only sees complete commits and nothing is ever overwritten or deleted: an
+attempt interrupted before its marker is simply ignored. A restart resumes from
+the newest marker, with the first file not yet committed; a file is never
+applied twice. Each snapshot is read back from storage by the next commit,
+which cuts the lineage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,30 +43,39 @@ class AppointmentStore:
     def _fs(self):
         return self._path().getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def committed(self) -> list[int]:
+    def _markers(self) -> dict[int, str]:
+        """Committed attempt token per commit number (the first complete attempt wins)."""
         fs = self._fs()
         marker_dir = self._path("commits")
         if not fs.exists(marker_dir):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(marker_dir)
-                      if s.getPath().getName().isdigit())
+            return {}
+        found: dict[int, str] = {}
+        for status in sorted(fs.listStatus(marker_dir), key=lambda s: s.getModificationTime()):
+            number, _, token = status.getPath().getName().partition("-")
+            if number.isdigit() and token:
+                found.setdefault(int(number), token)
+        return found
+
+    def committed(self) -> list[int]:
+        return sorted(self._markers())
 
     def latest(self) -> int:
         done = self.committed()
         return done[-1] if done else 0
 
-    def _mark(self, n: int) -> None:
-        self._fs().create(self._path("commits", str(n)), True).close()
+    def _mark(self, n: int, token: str) -> None:
+        self._fs().create(self._path("commits", f"{n}-{token}"), False).close()
 
-    def _part(self, kind: str, n: int) -> str:
-        return f"{self.root}/{kind}/commit={n}"
+    def _part(self, kind: str, n: int, token: str | None = None) -> str:
+        token = token or self._markers()[n]
+        return f"{self.root}/{kind}/commit={n}/attempt={token}"
 
     # -- reading ---------------------------------------------------------------
     def _read_parts(self, kind: str, schema: T.StructType) -> DataFrame:
         latest = self.latest()
         if latest == 0:
             return self.spark.createDataFrame([], schema)
-        paths = [self._part(kind, n) for n in self.committed()]
+        paths = [self._part(kind, n, t) for n, t in sorted(self._markers().items())]
         return self.spark.read.schema(schema).parquet(*paths)
 
     def table(self) -> DataFrame:
@@ -99,6 +111,7 @@ class AppointmentStore:
         if not files:
             return self.latest()
         n = self.latest() + 1
+        token = uuid.uuid4().hex[:12]
         prev = None if n == 1 else self.table()
         staged = drops.filter(F.col(SOURCE_FILE).isin(files))
         v = ingest.validate(staged)
@@ -106,17 +119,17 @@ class AppointmentStore:
         groups = v.groups.persist(StorageLevel.MEMORY_AND_DISK)
         ranked = applied.ranked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            applied.table.write.mode("overwrite").parquet(self._part("table", n))
-            applied.changes.write.mode("overwrite").parquet(self._part("changes", n))
-            applied.log.write.mode("overwrite").parquet(self._part("log", n))
-            v.rejected.select(*APPOINTMENT_FILE_COLUMNS, SOURCE_FILE, "reason").write.mode("overwrite").parquet(
-                self._part("quarantine", n))
-            self.spark.createDataFrame([(f,) for f in files], FILES_SCHEMA).coalesce(1).write.mode(
-                "overwrite").parquet(self._part("files", n))
+            applied.table.write.parquet(self._part("table", n, token))
+            applied.changes.write.parquet(self._part("changes", n, token))
+            applied.log.write.parquet(self._part("log", n, token))
+            v.rejected.select(*APPOINTMENT_FILE_COLUMNS, SOURCE_FILE, "reason").write.parquet(
+                self._part("quarantine", n, token))
+            self.spark.createDataFrame([(f,) for f in files], FILES_SCHEMA).coalesce(1).write.parquet(
+                self._part("files", n, token))
         finally:
             ranked.unpersist()
             groups.unpersist()
-        self._mark(n)
+        self._mark(n, token)
         return n
 
 

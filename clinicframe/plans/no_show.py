@@ -91,7 +91,7 @@ def train_and_score(appointments: DataFrame, patients: DataFrame, model_path: st
     rows = outcome_rows(booking_features(appointments, patients))
     train = rows.filter(F.col("appt_date") <= F.lit(train_end))
     model = _pipeline().fit(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     scored = rows.filter((F.col("appt_date") >= F.lit(score_start)) & (F.col("appt_date") <= F.lit(score_end)))
     return score(PipelineModel.load(model_path), scored)
 

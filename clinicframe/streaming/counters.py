@@ -2,13 +2,16 @@
 
 A streaming aggregate runs in update mode: each micro-batch emits the new
 totals of the keys it changed. The sink keeps every emitted batch under its own
-batch id (overwriting it if the batch is replayed), and the current result is
-the most recent emission per key. Deduplication state and aggregate state live
+batch id, each attempt in a new folder (a replayed batch emits the same totals
+again, so duplicates are harmless), and the current result is the most recent
+emission per key. Deduplication state and aggregate state live
 in the stream checkpoint, so a restart neither loses nor double-counts rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +20,9 @@ from pyspark.sql import types as T
 
 def _sink(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{root}/updates/batch={batch_id}"
+        attempt = uuid.uuid4().hex[:12]
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(
+            f"{root}/updates/batch={batch_id}/attempt={attempt}"
         )
     return write
 
@@ -37,7 +41,7 @@ def run_counter(counts: DataFrame, sink_root: str, checkpoint: str) -> None:
 
 def current_counts(spark: SparkSession, sink_root: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The latest emitted totals per key."""
-    updates = spark.read.parquet(f"{sink_root}/updates")
+    updates = spark.read.option("basePath", f"{sink_root}/updates").parquet(f"{sink_root}/updates/*/*")
     value_cols = [f.name for f in schema.fields if f.name not in keys]
     latest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*value_cols), "batch_id").alias("v")
