@@ -7,6 +7,8 @@ wire tables to the plans in :mod:`clinicframe.plans`; all logic lives there.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -401,13 +403,16 @@ def refresh_clinic_reports(spark: SparkSession, warehouse_dir: str, out_dir: str
     """Daily entry point: ingest pending daily files, rebuild the reporting table, rewrite the reports.
 
     Reports that read appointments use the reporting table rebuilt from the
-    refreshed ingest; the others read the warehouse tables. Returns a manifest
-    (report, path, n_rows) of the written report tables.
+    refreshed ingest; the others read the warehouse tables. The appointment
+    store under ``out_dir`` is kept between runs, so a daily run applies only
+    the files that arrived since; each run writes its reports to a new run
+    folder. Returns a manifest (report, path, n_rows) of the written tables.
     """
     w = _wh(spark, warehouse_dir)
     root = out_dir or new_work_dir(spark, "clinic-reports")
     store = run_appointment_ingest(spark, warehouse_dir, store_root=f"{root}/appointment-store")
-    rpt_path = f"{root}/reports/reporting_appointments"
+    run_dir = f"{root}/reports/run-{uuid.uuid4().hex[:12]}"
+    rpt_path = f"{run_dir}/reporting_appointments"
     reporting.build_reporting_appointments(store.table(), w.dim_date).write.parquet(rpt_path)
     appts = spark.read.parquet(rpt_path)
     unassigned = care_gap.unassigned_patients(appts, w.pcp_snapshot, w.patients, w.nurse_only_patients)
@@ -425,7 +430,7 @@ def refresh_clinic_reports(spark: SparkSession, warehouse_dir: str, out_dir: str
     }
     counts = []
     for name, df in reports.items():
-        path = f"{root}/reports/{name}"
+        path = f"{run_dir}/{name}"
         df.write.parquet(path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(
             F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows"))

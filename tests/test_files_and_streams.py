@@ -117,3 +117,15 @@ def test_order_stream_matches_batch(spark):
         "order_date", F.lower(F.trim("order_type")).alias("t")).agg(F.count_distinct("order_id").alias("n")).collect()}
     assert got == want
 
+
+
+def test_daily_refresh_twice_over_one_folder(spark):
+    from clinicframe import jobs
+    out = new_work_dir(spark, "refresh")
+    first = jobs.refresh_clinic_reports(spark, scale_dir("sf0.001"), out).collect()
+    store = AppointmentStore(spark, f"{out}/appointment-store")
+    n = store.latest()
+    second = jobs.refresh_clinic_reports(spark, scale_dir("sf0.001"), out).collect()
+    assert store.latest() == n
+    assert sorted((r.report, r.n_rows) for r in first) == sorted((r.report, r.n_rows) for r in second)
+    assert {r.path for r in first}.isdisjoint({r.path for r in second})
