@@ -122,3 +122,20 @@ def test_rejections_are_quarantined_with_reason(spark):
     # every rejected row plus every accepted (file, csn) group accounts for the input
     total = read_table(spark, base, "appointment_drops").count()
     assert df.agg({"n_rows": "sum"}).first()[0] < total
+
+
+def test_resending_files_changes_nothing_but_logs_updates(spark):
+    base = scale_dir("sf0.001")
+    drops = read_table(spark, base, "appointment_drops")
+    store = AppointmentStore(spark, new_work_dir(spark, "resend"))
+    ingest_files(store, drops)
+    before = Counter(map(tuple, store.table().collect()))
+    # the same rows again, as if re-sent in later daily files (names are made up for the test)
+    from pyspark.sql import functions as F
+    resent = drops.withColumn("source_file", F.regexp_replace("source_file", "appt_feed_20", "appt_feed_30"))
+    ingest_files(store, resent)
+    assert Counter(map(tuple, store.table().collect())) == before
+    log = [r for r in store.log().collect() if r.file_name.startswith("appt_feed_30")]
+    assert log and all(r.rows_inserted is None for r in log)
+    assert sum(r.rows_updated for r in log) == store.changes().filter(
+        F.col("file_name").startswith("appt_feed_30")).count()
