@@ -8,7 +8,7 @@ import pytest
 from clinicframe import jobs
 
 from compare import duckdb_rows
-from conftest import scale_dir
+from warehouse_dirs import scale_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -15,7 +15,7 @@ from clinicframe.operators.calendar import business_days_between, expand_to_days
 from clinicframe.plans import access, care_gap, kpi, usage
 from clinicframe.sources.tables import read_table
 
-from conftest import scale_dir
+from warehouse_dirs import scale_dir
 
 D = dt.date
 TS = dt.datetime

@@ -18,7 +18,7 @@ from clinicframe.sources.tables import read_table
 from clinicframe.streaming import counters
 from clinicframe.streaming.ingest_stream import drop_status_counts_stream, run_ingest_stream
 
-from conftest import scale_dir
+from warehouse_dirs import scale_dir
 
 D1 = dt.date(2024, 1, 5)
 D2 = dt.date(2024, 1, 6)

@@ -12,7 +12,7 @@ from clinicframe import jobs
 from clinicframe.plans import no_show
 from clinicframe.sources.tables import read_table
 
-from conftest import scale_dir
+from warehouse_dirs import scale_dir
 
 
 def union_find_clusters(base: str) -> dict[tuple[str, str], tuple[str, int]]:

@@ -16,7 +16,7 @@ from clinicframe.schemas import APPOINTMENT_FILE_COLUMNS, APPOINTMENT_TEXT_COLUM
 from clinicframe.session import new_work_dir
 from clinicframe.sources.tables import read_table
 
-from conftest import scale_dir
+from warehouse_dirs import scale_dir
 
 
 def _is_null_text(v):

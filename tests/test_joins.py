@@ -9,7 +9,7 @@ import pytest
 from clinicframe.operators.joins import heavy_keys, skew_split_join
 from clinicframe.sources.tables import read_table
 
-from conftest import scale_dir
+from warehouse_dirs import scale_dir
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -8,7 +8,7 @@ from clinicframe import jobs
 from clinicframe.plans import sql
 
 from compare import assert_same
-from conftest import scale_dir
+from warehouse_dirs import scale_dir
 
 NAMES = sql.available()
 
