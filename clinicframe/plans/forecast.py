@@ -8,8 +8,11 @@ small (specialty x month) aggregate:
   [0.5, 2.0] so one thin year cannot explode the forecast;
 * seasonality: each fiscal period's mean share of its year over the full years.
 
-forecast(period) = level x growth x share(period), for each period of the
-fiscal year after the latest one with completed visits.
+forecast(period) = level x growth ^ (years ahead) x share(period). By default
+the full years are those before the latest (still running) fiscal year and the
+forecast is for the year after it; ``last_full_year`` instead takes the full
+years up to that year and forecasts the next one, which is how the model is
+checked against a year that has already happened.
 """
 
 from __future__ import annotations
@@ -23,16 +26,24 @@ from clinicframe.functions.text import norm_eq, report_label
 SPEC = "dept_specialty_name"
 
 
-def visit_volume_forecast(appointments: DataFrame, min_growth: float = 0.5, max_growth: float = 2.0) -> DataFrame:
+def visit_volume_forecast(appointments: DataFrame, min_growth: float = 0.5, max_growth: float = 2.0,
+                          last_full_year: int | None = None) -> DataFrame:
     done = appointments.filter(norm_eq("appt_status", config.COMPLETED) & F.col("fiscal_year").isNotNull())
+    if last_full_year is not None:
+        done = done.filter(F.col("fiscal_year") <= last_full_year)
     monthly = done.groupBy(report_label(SPEC).alias(SPEC), "fiscal_year",
                            F.month("fiscal_yearmonth").alias("fiscal_period")).agg(
         F.count(F.lit(1)).alias("visits")
     )
     latest = F.max("fiscal_year").over(Window.partitionBy())
     monthly = monthly.withColumn("latest_year", latest)
-    # A year is full when it is not the latest (still running) year of the table.
-    full = monthly.filter(F.col("fiscal_year") < F.col("latest_year"))
+    if last_full_year is None:
+        # A year is full when it is not the latest (still running) year of the table.
+        full = monthly.filter(F.col("fiscal_year") < F.col("latest_year"))
+        target_year = monthly.agg(F.max("latest_year")).scalar() + 1
+    else:
+        full = monthly
+        target_year = F.lit(last_full_year + 1)
     yearly = full.groupBy(SPEC, "fiscal_year").agg(F.sum("visits").alias("year_total"))
     shares = (
         full.join(yearly, [SPEC, "fiscal_year"])
@@ -51,7 +62,6 @@ def visit_volume_forecast(appointments: DataFrame, min_growth: float = 0.5, max_
         F.least(F.greatest(F.coalesce(F.col("level") / F.col("prev_total"), F.lit(1.0)), F.lit(min_growth)),
                 F.lit(max_growth)),
     )
-    target_year = monthly.agg(F.max("latest_year")).scalar() + 1
     out = basis.join(shares, SPEC)
     month_of_period = ((F.col("fiscal_period") + 5) % 12) + 1
     calendar_year = F.when(F.col("fiscal_period") <= 6, target_year - 1).otherwise(target_year)
@@ -60,7 +70,8 @@ def visit_volume_forecast(appointments: DataFrame, min_growth: float = 0.5, max_
         target_year.cast("int").alias("fiscal_year"),
         F.col("fiscal_period").cast("int"),
         F.make_date(calendar_year, month_of_period, F.lit(1)).alias("month_start"),
-        F.round(F.col("level") * F.col("growth") * F.col("share"), 2).cast("double").alias("forecast_visits"),
+        F.round(F.col("level") * F.pow("growth", target_year - F.col("base_year")) * F.col("share"), 2)
+        .cast("double").alias("forecast_visits"),
         F.col("base_year").cast("int"),
         F.col("level").cast("long").alias("base_year_visits"),
         F.round("growth", 4).cast("double").alias("growth"),
