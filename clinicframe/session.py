@@ -18,9 +18,11 @@ DEFAULT_CONF: dict[str, str] = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "clinicframe",
+def build_session(master: str | None = "local[*]", app_name: str = "clinicframe",
                   shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
