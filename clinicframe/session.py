@@ -35,20 +35,23 @@ def build_session(master: str | None = "local[*]", app_name: str = "clinicframe"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
-    When the session has none, as in a local run, a fresh folder is created and
-    registered as the checkpoint folder.
+    Only a local-mode session without one gets a fresh local folder, registered
+    as its checkpoint folder; on a cluster the setting is required, because
+    executors must all reach the folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
-        return conf_dir.rstrip("/")
+        return (sc.getCheckpointDir() or conf_dir).rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on the cluster's shared file system")
     local = tempfile.mkdtemp(prefix="clinicframe-")
     sc.setCheckpointDir(local)
-    return local
+    return (sc.getCheckpointDir() or local).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
