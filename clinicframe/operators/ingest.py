@@ -148,11 +148,18 @@ def _file_index(spark: SparkSession, files: list[str]) -> DataFrame:
     return spark.createDataFrame([(f, i + 1) for i, f in enumerate(files)], schema)
 
 
-def apply_files(snapshot: DataFrame | None, accepted: DataFrame, files: list[str]) -> Applied:
+def apply_files(snapshot: DataFrame | None, accepted: DataFrame, files: list[str],
+                broadcast_keys_limit: int = 0) -> Applied:
     """Apply the accepted rows of ``files`` (in this order) to ``snapshot`` (None for an empty table).
 
     ``files`` lists every file of the batch, including files whose rows were all
     rejected, because each applied file triggers a cleaning pass.
+
+    When the batch touches at most ``broadcast_keys_limit`` distinct keys (counted
+    here; the limit bounds what is broadcast), the stored snapshot is not
+    shuffled: its rows are kept or dropped by a broadcast anti-join against the
+    batch's keys and only the batch is ranked. Otherwise stored and incoming
+    rows are unioned and ranked together per key (one shuffle of both).
     """
     spark = accepted.sparkSession
     n = len(files)
@@ -160,6 +167,10 @@ def apply_files(snapshot: DataFrame | None, accepted: DataFrame, files: list[str
     incoming = accepted.join(index, SOURCE_FILE).select(
         "csn", "row", "idx", F.col(SOURCE_FILE).alias("file_name")
     )
+    if snapshot is not None and broadcast_keys_limit > 0:
+        batch_keys = incoming.select("csn").distinct()
+        if batch_keys.count() <= broadcast_keys_limit:
+            return _apply_with_broadcast_keys(snapshot, incoming, F.broadcast(batch_keys), n)
     if snapshot is not None:
         stored = snapshot.select(
             "csn", F.struct(*[F.col(c) for c in APPOINTMENT_FILE_COLUMNS]).alias("row"),
@@ -173,18 +184,42 @@ def apply_files(snapshot: DataFrame | None, accepted: DataFrame, files: list[str
         F.lead("idx").over(w).alias("next_idx"),
     )
     last = ranked.filter(F.col("next_idx").isNull())
+    table = _cleaned_rows(last, n)
+    changes = ranked.filter(F.col("idx") > 0).select(
+        F.when(F.col("rn") == 1, "INSERT").otherwise("UPDATE").alias("action"),
+        F.col("csn").alias("src_csn"),
+        file_date("file_name").alias("src_import_date"),
+        "file_name",
+    )
+    return Applied(table, changes, load_log(changes), ranked)
+
+
+def _cleaned_rows(last: DataFrame, n: int) -> DataFrame:
+    """The 51 columns of the winning rows, each cleaned once per file applied since it arrived."""
     times = F.when(F.col("idx") == 0, F.lit(n)).otherwise(F.lit(n) - F.col("idx") + 1)
-    table = clean_columns(last.select("row.*", times.alias("__times")), F.col("__times")).select(
+    return clean_columns(last.select("row.*", times.alias("__times")), F.col("__times")).select(
         *APPOINTMENT_FILE_COLUMNS
     )
-    changes = ranked.filter(F.col("idx") > 0).select(
-        F.when(F.col("rn") == 1, "INSERT").otherwise("UPDATE").alias("action"),
+
+
+def _apply_with_broadcast_keys(snapshot: DataFrame, incoming: DataFrame, batch_keys: DataFrame, n: int) -> Applied:
+    w = Window.partitionBy("csn").orderBy("idx")
+    ranked = incoming.select(
+        "csn", "row", "idx", "file_name",
+        F.row_number().over(w).alias("rn"),
+        F.lead("idx").over(w).alias("next_idx"),
+    )
+    kept = clean_columns(snapshot.join(batch_keys, "csn", "left_anti"), n).select(*APPOINTMENT_FILE_COLUMNS)
+    table = kept.unionByName(_cleaned_rows(ranked.filter(F.col("next_idx").isNull()), n))
+    known = F.broadcast(snapshot.select("csn").join(batch_keys, "csn", "left_semi").distinct()
+                        .withColumn("__known", F.lit(True)))
+    changes = ranked.join(known, "csn", "left").select(
+        F.when((F.col("rn") == 1) & F.col("__known").isNull(), "INSERT").otherwise("UPDATE").alias("action"),
         F.col("csn").alias("src_csn"),
         file_date("file_name").alias("src_import_date"),
         "file_name",
     )
-    log = load_log(changes)
-    return Applied(table, changes, log, ranked)
+    return Applied(table, changes, load_log(changes), ranked)
 
 
 def load_log(changes: DataFrame) -> DataFrame:

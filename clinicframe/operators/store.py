@@ -31,9 +31,12 @@ from clinicframe.schemas import APPOINTMENT_FILE_COLUMNS, APPOINTMENT_FILE_SCHEM
 
 
 class AppointmentStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, broadcast_keys_limit: int = 2_000_000):
+        """``broadcast_keys_limit``: largest number of distinct keys in one commit for which the
+        stored table is filtered by a broadcast of the commit's keys instead of being shuffled."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.broadcast_keys_limit = broadcast_keys_limit
 
     # -- file system -----------------------------------------------------------
     def _path(self, *parts: str):
@@ -115,7 +118,7 @@ class AppointmentStore:
         prev = None if n == 1 else self.table()
         staged = drops.filter(F.col(SOURCE_FILE).isin(files))
         v = ingest.validate(staged)
-        applied = ingest.apply_files(prev, v.accepted, files)
+        applied = ingest.apply_files(prev, v.accepted, files, self.broadcast_keys_limit)
         groups = v.groups.persist(StorageLevel.MEMORY_AND_DISK)
         ranked = applied.ranked.persist(StorageLevel.MEMORY_AND_DISK)
         try:

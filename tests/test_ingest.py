@@ -89,12 +89,13 @@ def test_replay_equals_file_by_file(spark, scale):
     assert sum(r[1] or 0 for r in expected_log) == len(expected_table)
 
 
-def test_resume_after_stop_matches_one_pass(spark):
+@pytest.mark.parametrize("broadcast_keys_limit", [0, 2_000_000])
+def test_resume_after_stop_matches_one_pass(spark, broadcast_keys_limit):
     base = scale_dir("sf0.001")
     drops = read_table(spark, base, "appointment_drops")
     one = AppointmentStore(spark, new_work_dir(spark, "one-pass"))
     ingest_files(one, drops)
-    resumed = AppointmentStore(spark, new_work_dir(spark, "resumed"))
+    resumed = AppointmentStore(spark, new_work_dir(spark, "resumed"), broadcast_keys_limit=broadcast_keys_limit)
     ingest_files(resumed, drops, files_per_commit=150, max_commits=2)
     assert resumed.latest() == 2
     first_part = resumed.applied_files()
