@@ -301,9 +301,16 @@ def appointment_drop_validation(spark: SparkSession, warehouse_dir: str) -> Data
     return ingest.rejection_summary(run_appointment_ingest(spark, warehouse_dir).quarantine())
 
 
-def _replayed(w: Warehouse):
-    """The ingest's validated rows and final table, computed without writing (same result as the ingest)."""
-    return ingest.replay(w.appointment_drops)
+def _replayed(w: Warehouse, keep: list[str] | None = None):
+    """The ingest's validated rows and final table (its ``keep`` columns), computed without writing."""
+    return ingest.replay(w.appointment_drops, keep=keep)
+
+
+CYCLE_COLUMNS = ["appt_status", "department_name", "appt_time", "checkin_dttm", "roomed_dttm", "phys_enter_dttm",
+                 "visit_end_dttm", "checkout_dttm"]
+VITAL_COLUMNS = ["mrn", "appt_time", "appt_status", "bp_systolic", "bp_diastolic", "temperature", "pulse", "weight",
+                 "height", "respirations", "bmi"]
+CANCEL_COLUMNS = ["appt_status", "appt_canc_dttm", "appt_time", "cancel_reason"]
 
 
 def clean_appointment_text(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -341,36 +348,37 @@ def stale_version_overwrites(spark: SparkSession, warehouse_dir: str) -> DataFra
 def drop_vs_reporting_status_mismatch(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Encounters whose ingested status disagrees with the reporting appointment table."""
     w = _wh(spark, warehouse_dir)
-    v, applied = _replayed(w)
+    v, applied = _replayed(w, ["appt_status"])
     return feed.drop_vs_reporting_status_mismatch(applied.table, v.accepted, w.appointments)
 
 
 def visit_cycle_times(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Median clinic cycle times per department and month."""
-    return feed.visit_cycle_times(_replayed(_wh(spark, warehouse_dir))[1].table)
+    return feed.visit_cycle_times(_replayed(_wh(spark, warehouse_dir), CYCLE_COLUMNS)[1].table)
 
 
 def vital_signs_parse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Typed vital signs per completed encounter of the ingested table."""
-    return feed.vital_signs_parse(_replayed(_wh(spark, warehouse_dir))[1].table)
+    return feed.vital_signs_parse(_replayed(_wh(spark, warehouse_dir), VITAL_COLUMNS)[1].table)
 
 
 def payer_mix_by_fiscal_year(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Completed encounters per fiscal year and financial class with shares."""
     w = _wh(spark, warehouse_dir)
-    return feed.payer_mix_by_fiscal_year(_replayed(w)[1].table, w.dim_date)
+    return feed.payer_mix_by_fiscal_year(_replayed(w, ["appt_status", "appt_time", "fin_class_name"])[1].table,
+                                         w.dim_date)
 
 
 def business_days_cancel_notice(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Business days of notice between each cancellation and its appointment."""
     w = _wh(spark, warehouse_dir)
-    return feed.business_days_cancel_notice(_replayed(w)[1].table, w.dim_date)
+    return feed.business_days_cancel_notice(_replayed(w, CANCEL_COLUMNS)[1].table, w.dim_date)
 
 
 def cancellation_reasons_monthly(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Cancellations per month and reason with median business days of notice."""
     w = _wh(spark, warehouse_dir)
-    return feed.cancellation_reasons_monthly(_replayed(w)[1].table, w.dim_date)
+    return feed.cancellation_reasons_monthly(_replayed(w, CANCEL_COLUMNS)[1].table, w.dim_date)
 
 
 # Identity, model and forecast ------------------------------------------------------

@@ -61,6 +61,8 @@ def clean_columns(df: DataFrame, times: Column | int = 1) -> DataFrame:
     k = F.lit(times) if isinstance(times, int) else times
     out = {}
     for name in APPOINTMENT_TEXT_COLUMNS:
+        if name not in df.columns:
+            continue
         c = F.col(name)
         if name in FLOAT_SUFFIX_COLUMNS:
             reps = F.least(k, F.floor(F.length(c) / 2).cast("int") + 1)
@@ -103,15 +105,20 @@ class Validated:
     groups: DataFrame     # distinct rows with their version count per (file, csn), the input of both
 
 
-def validate(drops: DataFrame) -> Validated:
+def validate(drops: DataFrame, keep: list[str] | None = None) -> Validated:
     """Split staged file rows into accepted (one per file and csn) and rejected rows with a reason.
 
     Exact repeats are removed with a hash aggregate over all columns (combined
     map-side, so a row repeated very many times costs one row after the map
     stage); the distinct versions left per (file, csn) are then counted. One
     version is accepted; several are a conflicting duplicate.
+
+    Whole rows are compared, but the accepted rows carry only the ``keep``
+    columns (all 51 by default) onward, so later shuffles move no more than a
+    report needs.
     """
-    row = F.struct(*[F.col(c) for c in APPOINTMENT_FILE_COLUMNS])
+    kept = [c for c in APPOINTMENT_FILE_COLUMNS if keep is None or c in keep or c == "csn"]
+    row = F.struct(*[F.col(c) for c in kept])
     tagged = drops.withColumn("reason", row_reason())
     ok = tagged.filter(F.col("reason").isNull()).drop("reason")
     # After the map-side dedupe, one hash partitioning on csn serves both the version count per
@@ -195,11 +202,10 @@ def apply_files(snapshot: DataFrame | None, accepted: DataFrame, files: list[str
 
 
 def _cleaned_rows(last: DataFrame, n: int) -> DataFrame:
-    """The 51 columns of the winning rows, each cleaned once per file applied since it arrived."""
+    """The columns of the winning rows, each cleaned once per file applied since it arrived."""
     times = F.when(F.col("idx") == 0, F.lit(n)).otherwise(F.lit(n) - F.col("idx") + 1)
-    return clean_columns(last.select("row.*", times.alias("__times")), F.col("__times")).select(
-        *APPOINTMENT_FILE_COLUMNS
-    )
+    rows = clean_columns(last.select("row.*", times.alias("__times")), F.col("__times"))
+    return rows.select(*[c for c in APPOINTMENT_FILE_COLUMNS if c in rows.columns])
 
 
 def _apply_with_broadcast_keys(snapshot: DataFrame, incoming: DataFrame, batch_keys: DataFrame, n: int) -> Applied:
@@ -241,8 +247,12 @@ def file_names(drops: DataFrame) -> list[str]:
     return sorted(r[0] for r in drops.select(SOURCE_FILE).distinct().collect())
 
 
-def replay(drops: DataFrame, files: list[str] | None = None) -> tuple[Validated, Applied]:
-    """Validate and apply every daily file of ``drops`` to an empty table, without writing anything."""
+def replay(drops: DataFrame, files: list[str] | None = None, keep: list[str] | None = None
+           ) -> tuple[Validated, Applied]:
+    """Validate and apply every daily file of ``drops`` to an empty table, without writing anything.
+
+    ``keep`` limits the columns of the resulting table (validation still compares whole rows).
+    """
     files = file_names(drops) if files is None else files
-    v = validate(drops)
+    v = validate(drops, keep)
     return v, apply_files(None, v.accepted, files)
