@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -89,8 +90,12 @@ def train_and_score(appointments: DataFrame, patients: DataFrame, model_path: st
                     score_end: dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     """Fit on outcomes up to ``train_end``, save the model to ``model_path``, score the held-out months."""
     rows = outcome_rows(booking_features(appointments, patients))
-    train = rows.filter(F.col("appt_date") <= F.lit(train_end))
-    model = _pipeline().fit(train)
+    # The fit makes one pass per indexer plus the optimiser's passes; keep the features for them.
+    train = rows.filter(F.col("appt_date") <= F.lit(train_end)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = _pipeline().fit(train)
+    finally:
+        train.unpersist()
     model.write().save(model_path)
     scored = rows.filter((F.col("appt_date") >= F.lit(score_start)) & (F.col("appt_date") <= F.lit(score_end)))
     return score(PipelineModel.load(model_path), scored)
