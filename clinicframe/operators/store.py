@@ -14,7 +14,8 @@ only sees complete commits and nothing is ever overwritten or deleted: an
 attempt interrupted before its marker is simply ignored. A restart resumes from
 the newest marker, with the first file not yet committed; a file is never
 applied twice. Each snapshot is read back from storage by the next commit,
-which cuts the lineage.
+which cuts the lineage. One writer at a time is assumed (a scheduled daily job);
+if two attempts ever mark the same commit number, the first marker wins.
 """
 
 from __future__ import annotations

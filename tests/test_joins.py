@@ -31,3 +31,10 @@ def test_hot_key_with_wide_small_side_falls_back(spark):
         got = skew_split_join(big, small, "k", "left", support=0.1, max_rows_per_hot_key=limit)
         want = big.join(small, "k", "left")
         assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_heavy_key_list_is_bounded(spark):
+    # made-up keys: 10,000 distinct values plus one key holding a third of the rows
+    df = spark.range(15000).selectExpr("CASE WHEN id < 5000 THEN 'hot' ELSE CAST(id AS STRING) END AS k")
+    keys = heavy_keys(df, "k", support=0.01)
+    assert "hot" in keys and len(keys) <= 100
