@@ -164,7 +164,8 @@ def ingest_files(store: AppointmentStore, drops: DataFrame, files_per_commit: in
     one commit, the fastest catch-up); ``max_commits`` stops early, as a planned
     pause. Running again resumes with the first file not committed.
     """
-    pending = [f for f in ingest.file_names(drops) if f not in set(store.applied_files())]
+    done = set(store.applied_files())
+    pending = [f for f in ingest.file_names(drops) if f not in done]
     size = files_per_commit or max(len(pending), 1)
     chunks = [pending[i:i + size] for i in range(0, len(pending), size)]
     for i, chunk in enumerate(chunks):
