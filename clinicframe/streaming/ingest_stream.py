@@ -12,6 +12,7 @@ applied or logged twice and none is skipped.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +22,15 @@ from clinicframe.sources.delimited import stream_appointment_files
 
 
 def apply_batch(store: AppointmentStore):
+    """foreachBatch handler: commit the batch's files; the batch is kept for the commit's several writes."""
     def _apply(batch: DataFrame, batch_id: int) -> None:
-        files = sorted(r[0] for r in batch.select(SOURCE_FILE).distinct().collect())
-        if files:
-            store.commit(batch, files)
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            files = sorted(r[0] for r in rows.select(SOURCE_FILE).distinct().collect())
+            if files:
+                store.commit(rows, files)
+        finally:
+            rows.unpersist()
     return _apply
 
 
