@@ -89,9 +89,9 @@ def test_replay_equals_file_by_file(spark, scale):
     assert sum(r[1] or 0 for r in expected_log) == len(expected_table)
 
 
-@pytest.mark.parametrize("broadcast_keys_limit", [0, 2_000_000])
-def test_resume_after_stop_matches_one_pass(spark, broadcast_keys_limit):
-    base = scale_dir("sf0.001")
+@pytest.mark.parametrize("scale,broadcast_keys_limit", [("sf0.001", 0), ("sf0.001", 2_000_000), ("odd", 2_000_000)])
+def test_resume_after_stop_matches_one_pass(spark, scale, broadcast_keys_limit):
+    base = scale_dir(scale)
     drops = read_table(spark, base, "appointment_drops")
     one = AppointmentStore(spark, new_work_dir(spark, "one-pass"))
     ingest_files(one, drops)
