@@ -34,7 +34,7 @@ PIECES = "piece int, start long, length long, ids_crc32 long"
 class UnitTokenizer:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes, encoding each distinct unit once."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 150_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task its core
         from tokenizers import Tokenizer
 
@@ -79,7 +79,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = tokenizer(tokenizer_path), end_id.to_bytes(4, "little")
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             at, rows = [], []
             for i, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
                 ids += end
