@@ -8,6 +8,8 @@ wire tables to the plans in :mod:`clinicframe.plans`; all logic lives there.
 from __future__ import annotations
 
 import uuid
+import zlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +18,15 @@ from clinicframe.operators import calendar as cal_ops
 from clinicframe.operators import ingest
 from clinicframe.operators.ordering import ordered_report
 from clinicframe.operators.store import AppointmentStore, ingest_files
-from clinicframe.plans import access, billing, care_gap, feed, forecast, identity, kpi, no_show, pcp, reporting, \
-    usage, visits
-from clinicframe.session import new_work_dir
+from clinicframe.plans import access, billing, care_gap, feed, feed_history, forecast, identity, kpi, no_show, \
+    order_outcomes, pcp, reporting, usage, visits
+from clinicframe.session import new_work_dir, shared_dir, stored
+from clinicframe.sources.delimited import parse_lines
 from clinicframe.sources.tables import Warehouse
 
 
-def _wh(spark: SparkSession, warehouse_dir: str) -> Warehouse:
-    return Warehouse(spark, warehouse_dir)
+def _wh(spark: SparkSession, warehouse_dir: str | Warehouse) -> Warehouse:
+    return warehouse_dir if isinstance(warehouse_dir, Warehouse) else Warehouse(spark, warehouse_dir)
 
 
 # Fiscal KPIs ---------------------------------------------------------------
@@ -57,7 +60,12 @@ def access_monthly(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def access_monthly_by_specialty(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """New-patient count, share within ten days and median wait per month and provider specialty."""
-    return access.access_monthly_by_specialty(_encounters(_wh(spark, warehouse_dir)))
+    return access.new_patient_access_by(_encounters(_wh(spark, warehouse_dir)), "provider_specialty")
+
+
+def access_monthly_by_department(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """New-patient count, share within ten days and median wait per month and department."""
+    return access.new_patient_access_by(_encounters(_wh(spark, warehouse_dir)), "department_name")
 
 
 def new_patient_business_day_wait(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -275,10 +283,71 @@ def pcp_assignment_episodes(spark: SparkSession, warehouse_dir: str) -> DataFram
 
 def run_appointment_ingest(spark: SparkSession, warehouse_dir: str, store_root: str | None = None,
                            files_per_commit: int | None = None) -> AppointmentStore:
-    """Apply every daily file of the feed to a committed appointment store (a fresh one by default)."""
-    root = store_root or new_work_dir(spark, "appointment-store")
-    store = AppointmentStore(spark, root)
-    return ingest_files(store, _wh(spark, warehouse_dir).appointment_drops, files_per_commit=files_per_commit)
+    """Apply the daily files not yet committed to the warehouse's appointment store.
+
+    By default the store lies under the shared folder at a place that follows from the
+    warehouse's, so a later report reads it instead of ingesting again.
+    """
+    w = _wh(spark, warehouse_dir)
+    root = store_root or f"{shared_dir(spark)}/appointment-store-{zlib.crc32(w.base_dir.encode()):08x}"
+    return ingest_files(AppointmentStore(spark, root), w.appointment_drops, files_per_commit=files_per_commit)
+
+
+def ingest_daily_file(spark: SparkSession, warehouse_dir: str, source_file: str | None = None,
+                      store_root: str | None = None) -> DataFrame:
+    """Apply one daily file (the last by default) on top of all earlier ones; returns its load-log row."""
+    drops = _wh(spark, warehouse_dir).appointment_drops
+    files = ingest.file_names(drops)
+    name = source_file or (files[-1] if files else "")
+    store = AppointmentStore(spark, store_root or new_work_dir(spark, "appointment-store"))
+    store.commit(drops, [f for f in files if f < name])
+    store.commit(drops, [f for f in files if f == name])
+    return store.log().filter(F.col("file_name") == name)
+
+
+def load_appointment_file_lines(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw file lines in the 51 declared columns, or with the reason why a line was rejected.
+
+    Accepted rows are also written to out_dir/appointments, rejected lines whole to out_dir/quarantine.
+    """
+    out = out_dir or new_work_dir(spark, "appointment-lines")
+    parsed = parse_lines(_wh(spark, warehouse_dir).appointment_file_lines)
+    values = [f for f in parsed.columns if f not in ("line_id", "source_file", "line", "reject_reason")]
+    judged = parsed.withColumn("reject_reason", ingest.row_reason(F.col("reject_reason")))
+    judged = stored(judged.withColumns({c: F.when(F.col("reject_reason").isNull(), F.col(c)) for c in values}), "parsed-lines")
+    accepted = F.col("reject_reason").isNull()
+    judged.filter(accepted).drop("line", "reject_reason").write.parquet(f"{out}/appointments")
+    judged.filter(~accepted).select("line_id", "source_file", "line", "reject_reason").write.parquet(f"{out}/quarantine")
+    return judged.select("line_id", "source_file", "reject_reason", *values)
+
+
+def appointment_version_history(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Every version of each encounter's row with the dates between which it held."""
+    store = run_appointment_ingest(spark, warehouse_dir)
+    return feed_history.appointment_version_history(store.accepted(), store.applied_files())
+
+
+def completed_visit_restatements(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """How each daily file changes the monthly completed visits per specialty."""
+    store = run_appointment_ingest(spark, warehouse_dir)
+    return feed_history.completed_visit_restatements(store.accepted(), store.applied_files())
+
+
+def provider_overbooking(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Per visit provider and day: appointments, the most at one moment and the minutes double-booked."""
+    return feed_history.provider_overbooking(_ingested(spark, warehouse_dir, ["visit_prov_id", "appt_time", "appt_length", "appt_status"]))
+
+
+def referral_completion(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Share of referrals that led to a completed visit, and the median days until then."""
+    w = _wh(spark, warehouse_dir)
+    return order_outcomes.referral_completion(w.order_set_events, w.appointments)
+
+
+def order_set_adoption(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Share of completed visits with an order set, per provider specialty and fiscal month."""
+    w = _wh(spark, warehouse_dir)
+    return order_outcomes.order_set_adoption(w.appointments, w.order_set_events, w.provider_directory, w.dim_date)
 
 
 def ingest_appointment_drops(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -301,9 +370,9 @@ def appointment_drop_validation(spark: SparkSession, warehouse_dir: str) -> Data
     return ingest.rejection_summary(run_appointment_ingest(spark, warehouse_dir).quarantine())
 
 
-def _replayed(w: Warehouse, keep: list[str] | None = None):
-    """The ingest's validated rows and final table (its ``keep`` columns), computed without writing."""
-    return ingest.replay(w.appointment_drops, keep=keep)
+def _ingested(spark: SparkSession, warehouse_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """The committed appointment table, its ``keep`` columns and csn."""
+    return run_appointment_ingest(spark, warehouse_dir).table(keep)
 
 
 CYCLE_COLUMNS = ["appt_status", "department_name", "appt_time", "checkin_dttm", "roomed_dttm", "phys_enter_dttm",
@@ -335,50 +404,48 @@ def late_arriving_drop_rows(spark: SparkSession, warehouse_dir: str) -> DataFram
 
 def encounter_status_timeline(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """How each encounter's status moved across the daily files."""
-    v = ingest.validate(_wh(spark, warehouse_dir).appointment_drops)
-    return feed.encounter_status_timeline(v.accepted)
+    return feed.encounter_status_timeline(run_appointment_ingest(spark, warehouse_dir).accepted())
 
 
 def stale_version_overwrites(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Encounters set back to Scheduled by their last file after an earlier outcome."""
-    v = ingest.validate(_wh(spark, warehouse_dir).appointment_drops)
-    return feed.stale_version_overwrites(v.accepted)
+    return feed.stale_version_overwrites(run_appointment_ingest(spark, warehouse_dir).accepted())
 
 
 def drop_vs_reporting_status_mismatch(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Encounters whose ingested status disagrees with the reporting appointment table."""
     w = _wh(spark, warehouse_dir)
-    v, applied = _replayed(w, ["appt_status"])
-    return feed.drop_vs_reporting_status_mismatch(applied.table, v.accepted, w.appointments)
+    store = run_appointment_ingest(spark, warehouse_dir)
+    return feed.drop_vs_reporting_status_mismatch(store.table(["appt_status"]), store.accepted(), w.appointments)
 
 
 def visit_cycle_times(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Median clinic cycle times per department and month."""
-    return feed.visit_cycle_times(_replayed(_wh(spark, warehouse_dir), CYCLE_COLUMNS)[1].table)
+    return feed.visit_cycle_times(_ingested(spark, warehouse_dir, CYCLE_COLUMNS))
 
 
 def vital_signs_parse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Typed vital signs per completed encounter of the ingested table."""
-    return feed.vital_signs_parse(_replayed(_wh(spark, warehouse_dir), VITAL_COLUMNS)[1].table)
+    return feed.vital_signs_parse(_ingested(spark, warehouse_dir, VITAL_COLUMNS))
 
 
 def payer_mix_by_fiscal_year(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Completed encounters per fiscal year and financial class with shares."""
     w = _wh(spark, warehouse_dir)
-    return feed.payer_mix_by_fiscal_year(_replayed(w, ["appt_status", "appt_time", "fin_class_name"])[1].table,
+    return feed.payer_mix_by_fiscal_year(_ingested(spark, warehouse_dir, ["appt_status", "appt_time", "fin_class_name"]),
                                          w.dim_date)
 
 
 def business_days_cancel_notice(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Business days of notice between each cancellation and its appointment."""
     w = _wh(spark, warehouse_dir)
-    return feed.business_days_cancel_notice(_replayed(w, CANCEL_COLUMNS)[1].table, w.dim_date)
+    return feed.business_days_cancel_notice(_ingested(spark, warehouse_dir, CANCEL_COLUMNS), w.dim_date)
 
 
 def cancellation_reasons_monthly(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Cancellations per month and reason with median business days of notice."""
     w = _wh(spark, warehouse_dir)
-    return feed.cancellation_reasons_monthly(_replayed(w, CANCEL_COLUMNS)[1].table, w.dim_date)
+    return feed.cancellation_reasons_monthly(_ingested(spark, warehouse_dir, CANCEL_COLUMNS), w.dim_date)
 
 
 # Identity, model and forecast ------------------------------------------------------
@@ -404,7 +471,8 @@ def visit_volume_forecast(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def build_reporting_appointments(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The reporting appointment table derived from the ingested daily feed."""
     w = _wh(spark, warehouse_dir)
-    return reporting.build_reporting_appointments(_replayed(w)[1].table, w.dim_date)
+    return reporting.build_reporting_appointments(_ingested(spark, warehouse_dir), w.dim_date, w.department_directory,
+                                                  w.provider_directory)
 
 
 def refresh_clinic_reports(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -421,41 +489,25 @@ def refresh_clinic_reports(spark: SparkSession, warehouse_dir: str, out_dir: str
     store = run_appointment_ingest(spark, warehouse_dir, store_root=f"{root}/appointment-store")
     run_dir = f"{root}/reports/run-{uuid.uuid4().hex[:12]}"
     rpt_path = f"{run_dir}/reporting_appointments"
-    reporting.build_reporting_appointments(store.table(), w.dim_date).write.parquet(rpt_path)
-    appts = spark.read.parquet(rpt_path)
-    unassigned = care_gap.unassigned_patients(appts, w.pcp_snapshot, w.patients, w.nurse_only_patients)
-    encounters = access.eligible_encounters(appts, w.charges, w.procedure_catalog, w.dim_date)
-    reports = {
-        "kpi_history": kpi.kpi_history(appts),
-        "kpi_current": kpi.kpi_current(appts),
-        "eligible_encounters": encounters,
-        "access_monthly": access.access_monthly(encounters),
-        "unassigned_patients": unassigned,
-        "unassigned_patient_days": care_gap.unassigned_patient_days(unassigned, w.dim_date),
-        "visits_by_year": usage.visits_by_year(appts),
-        "order_set_usage": usage.order_set_usage(w.order_set_events),
-        "appointment_load_log": store.log(),
-    }
-    counts = []
-    for name, df in reports.items():
-        path = f"{run_dir}/{name}"
-        df.write.parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(
-            F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows"))
-    counts.append(appts.agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(
-        F.lit("reporting_appointments").alias("report"), F.lit(rpt_path).alias("path"), "n_rows"))
-    manifest = counts[0]
-    for c in counts[1:]:
-        manifest = manifest.unionByName(c)
-    return manifest
-
-
-def specialty_target_attainment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Visits against the seasonal monthly target per specialty, with the cumulative gap."""
-    return ordered_report(kpi.specialty_target_attainment(_wh(spark, warehouse_dir).appointments),
-                          ["dept_specialty_name", "month_start"])
-
-
-def provider_no_show_rate(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """No-show rate per visit provider and fiscal quarter up to the as-of date."""
-    return visits.provider_no_show_rate(_wh(spark, warehouse_dir).appointments)
+    reporting.build_reporting_appointments(store.table(), w.dim_date, w.department_directory,
+                                           w.provider_directory).write.parquet(rpt_path)
+    refreshed = Warehouse(spark, w.base_dir, appointments=spark.read.parquet(rpt_path))
+    paths = {"reporting_appointments": rpt_path}
+    for report in REFRESHED:
+        paths[report.__name__] = f"{run_dir}/{report.__name__}"
+        report(spark, refreshed).write.parquet(paths[report.__name__])
+    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(
+        F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows") for name, path in paths.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+#: Every report that the daily refresh writes.
+REFRESHED = (
+    kpi_history, kpi_current, eligible_encounters, access_monthly, access_monthly_by_specialty,
+    access_monthly_by_department, new_patient_business_day_wait, unassigned_patients, unassigned_patient_days,
+    unassigned_daily_census, pcp_gap_closure_rate, pcp_latest_snapshot, pcp_panel_size, visits_by_year,
+    patient_yearly_visits, rolling_12_month_volume, no_show_rate_monthly, department_status_monthly,
+    provider_daily_load, future_booking_load, order_set_usage, order_type_monthly, order_set_adoption,
+    referral_completion, charge_revenue_monthly, encounter_charge_totals, unbilled_completed_encounters,
+    appointment_load_log,
+)

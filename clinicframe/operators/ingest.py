@@ -13,11 +13,10 @@ Semantics, per daily file in ascending name order:
   text NULL becomes null, in all stored rows.
 
 Applying a batch of files at once gives exactly the result of applying them
-one by one: the stored snapshot and the accepted rows are unioned and ranked
-by file order within each csn (one shuffle on csn, at most one row per file
-and csn), the last row wins, and each row is cleaned as many times as files
-were applied after it arrived. The batch form is used both for catch-up over
-the whole history and for single daily files.
+one by one: the accepted rows are ranked by file name within each csn (one shuffle
+on csn, at most one row per file and csn), the last row wins, and each row is cleaned
+as many times as files were applied from its own on. The order in which files
+arrive does not matter, only their names do.
 """
 
 from __future__ import annotations
@@ -93,46 +92,38 @@ def too_long(max_length: int = config.MAX_TEXT_LENGTH, wide=None) -> Column:
     return reduce(lambda a, b: a | b, checks)
 
 
-def row_reason() -> Column:
-    """Reason a single row is rejected on its own, or null."""
-    return F.when(is_missing_key("csn"), MISSING_KEY).when(too_long(), TOO_LONG)
+def row_reason(malformed: Column | None = None) -> Column:
+    """Reason a single row is rejected on its own, or null; ``malformed`` is the reader's reason, if it gives one."""
+    first = F.when(is_missing_key("csn"), MISSING_KEY).when(too_long(), TOO_LONG)
+    return first if malformed is None else F.coalesce(malformed, first)
 
 
 @dataclass
 class Validated:
     accepted: DataFrame   # source_file, csn, row (struct of the 51 columns): one per file and csn
     rejected: DataFrame   # the rejected input rows, whole, with source_file and reason
-    groups: DataFrame     # distinct rows with their version count per (file, csn), the input of both
+    groups: DataFrame     # lowest and highest row per (file, csn), the input of both
 
 
 def validate(drops: DataFrame, keep: list[str] | None = None) -> Validated:
     """Split staged file rows into accepted (one per file and csn) and rejected rows with a reason.
 
-    Exact repeats are removed with a hash aggregate over all columns (combined
-    map-side, so a row repeated very many times costs one row after the map
-    stage); the distinct versions left per (file, csn) are then counted. One
-    version is accepted; several are a conflicting duplicate.
-
-    Whole rows are compared, but the accepted rows carry only the ``keep``
-    columns (all 51 by default) onward, so later shuffles move no more than a
-    report needs.
+    A csn is accepted in a file when its lowest and highest row there are the same, so
+    all its rows are exact repeats. Both combine map-side: no task ever holds a key's rows.
+    Whole rows are compared, but the accepted rows carry only the ``keep`` columns
+    (all 51 by default) onward. Rows that the reader found malformed carry its
+    reason in a column reject_reason.
     """
     kept = [c for c in APPOINTMENT_FILE_COLUMNS if keep is None or c in keep or c == "csn"]
-    row = F.struct(*[F.col(c) for c in kept])
-    tagged = drops.withColumn("reason", row_reason())
-    ok = tagged.filter(F.col("reason").isNull()).drop("reason")
-    # After the map-side dedupe, one hash partitioning on csn serves both the version count per
-    # (file, csn) and the later ranking per csn, so the feed is shuffled once more, not twice.
-    versions = ok.dropDuplicates().repartition("csn").withColumn(
-        "n_versions", F.count(F.lit(1)).over(Window.partitionBy(SOURCE_FILE, "csn"))
-    )
-    accepted = versions.filter(F.col("n_versions") == 1).select(SOURCE_FILE, "csn", row.alias("row"))
-    conflicts = versions.filter(F.col("n_versions") > 1).select(SOURCE_FILE, "csn").distinct()
-    conflicting_rows = ok.join(conflicts, [SOURCE_FILE, "csn"], "left_semi").withColumn(
-        "reason", F.lit(CONFLICTING_DUPLICATE)
-    )
-    rejected = tagged.filter(F.col("reason").isNotNull()).unionByName(conflicting_rows)
-    return Validated(accepted, rejected, versions)
+    tagged = drops.withColumn("reason", row_reason(F.col("reject_reason") if "reject_reason" in drops.columns else None))
+    ok = tagged.filter(F.col("reason").isNull())
+    row = F.struct(*APPOINTMENT_FILE_COLUMNS)
+    groups = ok.groupBy(SOURCE_FILE, "csn").agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    same = F.col("low").eqNullSafe(F.col("high"))
+    accepted = groups.filter(same).select(SOURCE_FILE, "csn", F.struct(*[F.col(f"low.{c}") for c in kept]).alias("row"))
+    conflicting = ok.join(groups.filter(~same).select(SOURCE_FILE, "csn"), [SOURCE_FILE, "csn"], "left_semi")
+    rejected = tagged.filter(F.col("reason").isNotNull()).unionByName(conflicting.withColumn("reason", F.lit(CONFLICTING_DUPLICATE)))
+    return Validated(accepted, rejected, groups)
 
 
 def rejection_summary(rejected: DataFrame) -> DataFrame:
@@ -147,85 +138,36 @@ class Applied:
     table: DataFrame     # the 51 columns, one row per csn
     changes: DataFrame   # action, src_csn, src_import_date, file_name
     log: DataFrame       # import_date, rows_inserted, rows_updated, file_name
-    ranked: DataFrame    # stored and incoming rows ranked per csn, the shared input of the three
 
 
-def _file_index(spark: SparkSession, files: list[str]) -> DataFrame:
+def file_index(spark: SparkSession, files: list[str]) -> DataFrame:
+    """(source_file, idx): the place of each file in the order they apply, from 1."""
     schema = T.StructType([T.StructField(SOURCE_FILE, T.StringType()), T.StructField("idx", T.IntegerType())])
-    return spark.createDataFrame([(f, i + 1) for i, f in enumerate(files)], schema)
+    return spark.createDataFrame([(f, i + 1) for i, f in enumerate(sorted(files))], schema)
 
 
-def apply_files(snapshot: DataFrame | None, accepted: DataFrame, files: list[str],
-                broadcast_keys_limit: int = 0) -> Applied:
-    """Apply the accepted rows of ``files`` (in this order) to ``snapshot`` (None for an empty table).
+def apply_files(accepted: DataFrame, files: list[str]) -> Applied:
+    """Apply the accepted rows of ``files``, in name order, to an empty table.
 
-    ``files`` lists every file of the batch, including files whose rows were all
+    ``files`` lists every file applied, including files whose rows were all
     rejected, because each applied file triggers a cleaning pass.
-
-    When the batch touches at most ``broadcast_keys_limit`` distinct keys (counted
-    here; the limit bounds what is broadcast), the stored snapshot is not
-    shuffled: its rows are kept or dropped by a broadcast anti-join against the
-    batch's keys and only the batch is ranked. Otherwise stored and incoming
-    rows are unioned and ranked together per key (one shuffle of both).
     """
-    spark = accepted.sparkSession
     n = len(files)
-    index = F.broadcast(_file_index(spark, files))
-    incoming = accepted.join(index, SOURCE_FILE).select(
-        "csn", "row", "idx", F.col(SOURCE_FILE).alias("file_name")
-    )
-    if snapshot is not None and broadcast_keys_limit > 0:
-        batch_keys = incoming.select("csn").distinct()
-        if batch_keys.count() <= broadcast_keys_limit:
-            return _apply_with_broadcast_keys(snapshot, incoming, F.broadcast(batch_keys), n)
-    if snapshot is not None:
-        stored = snapshot.select(
-            "csn", F.struct(*[F.col(c) for c in APPOINTMENT_FILE_COLUMNS]).alias("row"),
-            F.lit(0).alias("idx"), F.lit(None).cast("string").alias("file_name"),
-        )
-        incoming = stored.unionByName(incoming)
     w = Window.partitionBy("csn").orderBy("idx")
-    ranked = incoming.select(
-        "csn", "row", "idx", "file_name",
-        F.row_number().over(w).alias("rn"),
-        F.lead("idx").over(w).alias("next_idx"),
+    ranked = accepted.join(F.broadcast(file_index(accepted.sparkSession, files)), SOURCE_FILE).select(
+        "csn", "row", "idx", F.col(SOURCE_FILE).alias("file_name"),
+        F.row_number().over(w).alias("rn"), F.lead("idx").over(w).alias("next_idx"),
     )
     last = ranked.filter(F.col("next_idx").isNull())
-    table = _cleaned_rows(last, n)
-    changes = ranked.filter(F.col("idx") > 0).select(
+    rows = clean_columns(last.select("row.*", (F.lit(n + 1) - F.col("idx")).alias("__times")), F.col("__times"))
+    table = rows.select(*[c for c in APPOINTMENT_FILE_COLUMNS if c in rows.columns])
+    changes = ranked.select(
         F.when(F.col("rn") == 1, "INSERT").otherwise("UPDATE").alias("action"),
         F.col("csn").alias("src_csn"),
         file_date("file_name").alias("src_import_date"),
         "file_name",
     )
-    return Applied(table, changes, load_log(changes), ranked)
-
-
-def _cleaned_rows(last: DataFrame, n: int) -> DataFrame:
-    """The columns of the winning rows, each cleaned once per file applied since it arrived."""
-    times = F.when(F.col("idx") == 0, F.lit(n)).otherwise(F.lit(n) - F.col("idx") + 1)
-    rows = clean_columns(last.select("row.*", times.alias("__times")), F.col("__times"))
-    return rows.select(*[c for c in APPOINTMENT_FILE_COLUMNS if c in rows.columns])
-
-
-def _apply_with_broadcast_keys(snapshot: DataFrame, incoming: DataFrame, batch_keys: DataFrame, n: int) -> Applied:
-    w = Window.partitionBy("csn").orderBy("idx")
-    ranked = incoming.select(
-        "csn", "row", "idx", "file_name",
-        F.row_number().over(w).alias("rn"),
-        F.lead("idx").over(w).alias("next_idx"),
-    )
-    kept = clean_columns(snapshot.join(batch_keys, "csn", "left_anti"), n).select(*APPOINTMENT_FILE_COLUMNS)
-    table = kept.unionByName(_cleaned_rows(ranked.filter(F.col("next_idx").isNull()), n))
-    known = F.broadcast(snapshot.select("csn").join(batch_keys, "csn", "left_semi").distinct()
-                        .withColumn("__known", F.lit(True)))
-    changes = ranked.join(known, "csn", "left").select(
-        F.when((F.col("rn") == 1) & F.col("__known").isNull(), "INSERT").otherwise("UPDATE").alias("action"),
-        F.col("csn").alias("src_csn"),
-        file_date("file_name").alias("src_import_date"),
-        "file_name",
-    )
-    return Applied(table, changes, load_log(changes), ranked)
+    return Applied(table, changes, load_log(changes))
 
 
 def load_log(changes: DataFrame) -> DataFrame:
@@ -255,4 +197,4 @@ def replay(drops: DataFrame, files: list[str] | None = None, keep: list[str] | N
     """
     files = file_names(drops) if files is None else files
     v = validate(drops, keep)
-    return v, apply_files(None, v.accepted, files)
+    return v, apply_files(v.accepted, files)

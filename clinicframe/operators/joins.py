@@ -1,14 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Left join that deals out rows without a key.
 
-A many-to-one join hashes all rows of a key to one task, so a placeholder
-patient holding a tenth of all appointments would be joined by a single task.
-``skew_split_join`` first finds the heavy keys of the large side with one
-frequent-items pass (Misra-Gries; at most ``1 / support`` candidates, so the
-list that reaches the driver is bounded whatever the data size). Rows with a
-heavy key are joined against a broadcast of only those keys' rows of the other
-side, whose size is bounded by the candidate count times the rows per key;
-all other rows take the ordinary shuffled join. The union is exactly the plain
-join, because the split is on the join key.
+Adaptive execution splits a join partition that one frequent key has swollen, so such
+keys need no special plan. Rows whose key is null match nothing, yet a left join would
+send all of them to one task; here they spread by a hash of the row.
 """
 
 from __future__ import annotations
@@ -17,31 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def heavy_keys(df: DataFrame, key: str, support: float = 0.01) -> list:
-    """Keys that may hold at least ``support`` of the rows (a superset of the true heavy hitters)."""
-    row = df.select(key).filter(F.col(key).isNotNull()).stat.freqItems([key], support).first()
-    return [k for k in (row[0] if row else []) if k is not None]
-
-
-def skew_split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                    support: float = 0.01, max_rows_per_hot_key: int = 1000) -> DataFrame:
-    """``big.join(small, key, how)`` with heavy keys of ``big`` joined by broadcast.
-
-    ``how`` is 'inner' or 'left'. The broadcast side holds only the rows of
-    ``small`` whose key is heavy in ``big``; if any heavy key has more than
-    ``max_rows_per_hot_key`` rows there (so the broadcast would not be small),
-    the plain shuffled join is used instead and adaptive execution splits skew.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"unsupported join type {how}")
-    hot = heavy_keys(big, key, support)
-    if not hot:
-        return big.join(small, key, how)
-    hot_small = small.filter(F.col(key).isin(hot))
-    widest = hot_small.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if widest > max_rows_per_hot_key:
-        return big.join(small, key, how)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    hot_part = big.filter(is_hot).join(F.broadcast(hot_small), key, how)
-    cold_part = big.filter(~is_hot).join(small.filter(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+def spread_left_join(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """``big.join(small, key, "left")``, with the null keys of ``big`` spread over all tasks."""
+    spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*big.columns), F.lit(1 << 20))).otherwise(F.lit(-1))
+    return big.withColumn("__spread", spread).join(
+        small.withColumn("__spread", F.lit(-1).cast("long")), [key, "__spread"], "left").drop("__spread")

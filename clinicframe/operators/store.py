@@ -2,20 +2,24 @@
 
 Layout under one root folder (on the cluster's shared file system)::
 
-    table/commit=N/attempt=T/        snapshot of the appointment table after commit N
-    changes/commit=N/attempt=T/      captured merge actions of commit N
-    log/commit=N/attempt=T/          load-log rows of commit N (one per file with accepted rows)
+    rows/commit=N/attempt=T/         accepted rows of commit N as they came, with their file
     quarantine/commit=N/attempt=T/   rejected input rows of commit N, whole, with the reason
     files/commit=N/attempt=T/        the daily files applied by commit N
     commits/N-T                      empty marker: attempt T of commit N is complete
+    base/commit=N/attempt=T/         last row of each encounter up to commit N
+    bases/N-T                        empty marker: this base is complete
+
+A commit writes only what its files bring. The table is merged when it is read: of each
+encounter's rows the one from the last file by name wins, so a file that arrives late
+never replaces newer data, and the log and the changes are those of a replay in name
+order. compact() writes a base, after which reading the table needs only that and the rows
+of later commits. Older rows stay, as the history of the log and the changes.
 
 Every attempt writes to its own new folders and then its marker, so a reader
-only sees complete commits and nothing is ever overwritten or deleted: an
-attempt interrupted before its marker is simply ignored. A restart resumes from
-the newest marker, with the first file not yet committed; a file is never
-applied twice. Each snapshot is read back from storage by the next commit,
-which cuts the lineage. One writer at a time is assumed (a scheduled daily job);
-if two attempts ever mark the same commit number, the first marker wins.
+only sees complete commits and nothing is ever overwritten or deleted. A restart resumes
+with the first file not yet committed; a file is never applied twice. One writer at a
+time is assumed (a scheduled daily job); if two attempts ever mark the same commit
+number, the first marker wins.
 """
 
 from __future__ import annotations
@@ -32,12 +36,9 @@ from clinicframe.schemas import APPOINTMENT_FILE_COLUMNS, APPOINTMENT_FILE_SCHEM
 
 
 class AppointmentStore:
-    def __init__(self, spark: SparkSession, root: str, broadcast_keys_limit: int = 2_000_000):
-        """``broadcast_keys_limit``: largest number of distinct keys in one commit for which the
-        stored table is filtered by a broadcast of the commit's keys instead of being shuffled."""
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.broadcast_keys_limit = broadcast_keys_limit
 
     # -- file system -----------------------------------------------------------
     def _path(self, *parts: str):
@@ -47,10 +48,10 @@ class AppointmentStore:
     def _fs(self):
         return self._path().getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _markers(self) -> dict[int, str]:
+    def _markers(self, folder: str = "commits") -> dict[int, str]:
         """Committed attempt token per commit number (the first complete attempt wins)."""
         fs = self._fs()
-        marker_dir = self._path("commits")
+        marker_dir = self._path(folder)
         if not fs.exists(marker_dir):
             return {}
         found: dict[int, str] = {}
@@ -67,40 +68,58 @@ class AppointmentStore:
         done = self.committed()
         return done[-1] if done else 0
 
-    def _mark(self, n: int, token: str) -> None:
-        self._fs().create(self._path("commits", f"{n}-{token}"), False).close()
+    def _mark(self, n: int, token: str, folder: str = "commits") -> None:
+        self._fs().create(self._path(folder, f"{n}-{token}"), False).close()
 
     def _part(self, kind: str, n: int, token: str | None = None) -> str:
         token = token or self._markers()[n]
         return f"{self.root}/{kind}/commit={n}/attempt={token}"
 
     # -- reading ---------------------------------------------------------------
-    def _read_parts(self, kind: str, schema: T.StructType) -> DataFrame:
-        latest = self.latest()
-        if latest == 0:
-            return self.spark.createDataFrame([], schema)
-        paths = [self._part(kind, n, t) for n, t in sorted(self._markers().items())]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def table(self) -> DataFrame:
-        """The appointment table after the newest complete commit."""
-        latest = self.latest()
-        if latest == 0:
-            return self.spark.createDataFrame([], APPOINTMENT_FILE_SCHEMA)
-        return self.spark.read.schema(APPOINTMENT_FILE_SCHEMA).parquet(self._part("table", latest))
+    def _read_parts(self, kind: str, schema: T.StructType, after: int = 0) -> DataFrame:
+        paths = [self._part(kind, n, t) for n, t in sorted(self._markers().items()) if n > after]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _rows(self, after: int = 0) -> DataFrame:
+        return self._read_parts("rows", ROWS_SCHEMA, after)
+
+    def _last_rows(self) -> DataFrame:
+        """Rows among which the last of each encounter is: the newest base and all later commits."""
+        bases = self._markers("bases")
+        if not bases:
+            return self._rows()
+        n = max(bases)
+        return self.spark.read.schema(ROWS_SCHEMA).parquet(self._part("base", n, bases[n])).unionByName(self._rows(n))
+
+    def _applied(self, rows: DataFrame, keep: list[str] | None = None) -> ingest.Applied:
+        return ingest.apply_files(_as_accepted(rows, keep), self.applied_files())
+
+    def accepted(self) -> DataFrame:
+        """Every accepted row as it came: source_file, csn and row, a struct of the file's columns."""
+        return _as_accepted(self._rows())
+
+    def table(self, keep: list[str] | None = None) -> DataFrame:
+        """The appointment table after all complete commits; ``keep`` limits its columns."""
+        return self._applied(self._last_rows(), keep).table
 
     def log(self) -> DataFrame:
-        return self._read_parts("log", LOG_SCHEMA)
+        return self._applied(self._rows(), []).log
 
     def changes(self) -> DataFrame:
-        return self._read_parts("changes", CHANGES_SCHEMA)
+        return self._applied(self._rows(), []).changes
+
+    def compact(self) -> None:
+        """Write the last row of each encounter so far as the new base for reading the table."""
+        n, token = self.latest(), uuid.uuid4().hex[:12]
+        if n and n not in self._markers("bases"):
+            last = self._last_rows().groupBy("csn").agg(F.max_by(F.struct(*ROWS_SCHEMA.names), SOURCE_FILE).alias("r"))
+            last.select("r.*").write.parquet(self._part("base", n, token))
+            self._mark(n, token, "bases")
 
     def quarantine(self) -> DataFrame:
         return self._read_parts("quarantine", QUARANTINE_SCHEMA)
 
     def applied_files(self) -> list[str]:
-        if self.latest() == 0:
-            return []
         rows = self._read_parts("files", FILES_SCHEMA).select(SOURCE_FILE).collect()
         return sorted(r[0] for r in rows)
 
@@ -116,42 +135,30 @@ class AppointmentStore:
             return self.latest()
         n = self.latest() + 1
         token = uuid.uuid4().hex[:12]
-        prev = None if n == 1 else self.table()
-        staged = drops.filter(F.col(SOURCE_FILE).isin(files))
-        v = ingest.validate(staged)
-        applied = ingest.apply_files(prev, v.accepted, files, self.broadcast_keys_limit)
+        v = ingest.validate(drops.filter(F.col(SOURCE_FILE).isin(files)))
         groups = v.groups.persist(StorageLevel.MEMORY_AND_DISK)
-        ranked = applied.ranked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            applied.table.write.parquet(self._part("table", n, token))
-            applied.changes.write.parquet(self._part("changes", n, token))
-            applied.log.write.parquet(self._part("log", n, token))
-            v.rejected.select(*APPOINTMENT_FILE_COLUMNS, SOURCE_FILE, "reason").write.parquet(
-                self._part("quarantine", n, token))
+            v.accepted.select("row.*", SOURCE_FILE).write.parquet(self._part("rows", n, token))
+            line = F.col("line") if "line" in drops.columns else F.lit(None).cast("string").alias("line")
+            v.rejected.select(*APPOINTMENT_FILE_COLUMNS, SOURCE_FILE, "reason", line).write.parquet(self._part("quarantine", n, token))
             self.spark.createDataFrame([(f,) for f in files], FILES_SCHEMA).coalesce(1).write.parquet(
                 self._part("files", n, token))
         finally:
-            ranked.unpersist()
             groups.unpersist()
         self._mark(n, token)
         return n
 
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("import_date", T.DateType()),
-    T.StructField("rows_inserted", T.LongType()),
-    T.StructField("rows_updated", T.LongType()),
-    T.StructField("file_name", T.StringType()),
-])
-CHANGES_SCHEMA = T.StructType([
-    T.StructField("action", T.StringType()),
-    T.StructField("src_csn", T.StringType()),
-    T.StructField("src_import_date", T.DateType()),
-    T.StructField("file_name", T.StringType()),
-])
+def _as_accepted(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    kept = [c for c in APPOINTMENT_FILE_COLUMNS if keep is None or c in keep or c == "csn"]
+    return rows.select(SOURCE_FILE, "csn", F.struct(*kept).alias("row"))
+
+
+ROWS_SCHEMA = T.StructType([*APPOINTMENT_FILE_SCHEMA.fields, T.StructField(SOURCE_FILE, T.StringType())])
 QUARANTINE_SCHEMA = T.StructType(
     list(APPOINTMENT_FILE_SCHEMA.fields)
-    + [T.StructField(SOURCE_FILE, T.StringType()), T.StructField("reason", T.StringType())]
+    + [T.StructField(SOURCE_FILE, T.StringType()), T.StructField("reason", T.StringType()),
+       T.StructField("line", T.StringType())]
 )
 FILES_SCHEMA = T.StructType([T.StructField(SOURCE_FILE, T.StringType())])
 

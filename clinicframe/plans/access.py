@@ -49,7 +49,7 @@ def eligible_encounters(appointments: DataFrame, charges: DataFrame, procedures:
         .filter(F.col("orig_service_date") >= F.lit(first_day))
     )
     named = visit_charges.join(
-        F.broadcast(procedures.select("proc_id", F.col("proc_name").alias("procedure"))), "proc_id", "left"
+        procedures.select("proc_id", F.col("proc_name").alias("procedure")), "proc_id", "left"
     )
     best = named.groupBy("pat_enc_csn_id").agg(
         F.min(F.struct(
@@ -118,16 +118,16 @@ def access_monthly(encounters: DataFrame) -> DataFrame:
     )
 
 
-def access_monthly_by_specialty(encounters: DataFrame) -> DataFrame:
-    """New-patient count, share seen within the threshold and median wait per month and provider specialty."""
+def new_patient_access_by(encounters: DataFrame, group: str) -> DataFrame:
+    """New-patient count, share seen within the threshold and median wait per month and value of ``group``."""
     new = encounters.filter(F.col("patient_status") == NEW)
-    agg = new.groupBy("year_month", "provider_specialty").agg(
+    agg = new.groupBy("year_month", group).agg(
         F.count(F.lit(1)).alias("new_patients"),
         F.count_if(F.col("appt_tat") == config.WITHIN_LABEL).alias("within_10"),
         F.percentile(read_int("days_to_appt"), 0.5).alias("median_days_to_appt"),
     )
     return agg.select(
-        "year_month", "provider_specialty",
+        "year_month", group,
         F.col("new_patients").cast("long"),
         F.col("within_10").cast("long"),
         ratio("within_10", "new_patients", 3, 5).alias("share_within_10"),

@@ -62,7 +62,7 @@ def unassigned_patients(appointments: DataFrame, pcp_snapshot: DataFrame, patien
 
     real_daily = (
         appointments
-        .filter(F.col("mrn").isNotNull() & ~_placeholder("pcp_prov_id") & F.col("appt_date").isNotNull())
+        .filter(F.col("mrn").isNotNull() & ~_placeholder("pcp_prov_id") & (F.col("appt_date") > F.lit(start)))
         .groupBy("mrn", "appt_date")
         .agg(F.min(F.struct(
             F.col("appt_time").isNull().alias("k0"), "appt_time", "csn", "pcp_prov_id", "pcp_name", "appt_date"

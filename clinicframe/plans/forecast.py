@@ -4,8 +4,7 @@ A seasonal level-and-growth model over the monthly history, computed on the
 small (specialty x month) aggregate:
 
 * level: completed visits of the latest full fiscal year with data;
-* growth: that year over the year before, when both exist (else 1), clipped to
-  [0.5, 2.0] so one thin year cannot explode the forecast;
+* growth: that year over the year before, when both exist (else 1);
 * seasonality: each fiscal period's mean share of its year over the full years.
 
 forecast(period) = level x growth ^ (years ahead) x share(period). By default
@@ -26,12 +25,13 @@ from clinicframe.functions.text import norm_eq, report_label
 SPEC = "dept_specialty_name"
 
 
-def visit_volume_forecast(appointments: DataFrame, min_growth: float = 0.5, max_growth: float = 2.0,
-                          last_full_year: int | None = None) -> DataFrame:
-    done = appointments.filter(norm_eq("appt_status", config.COMPLETED) & F.col("fiscal_year").isNotNull())
+def visit_volume_forecast(appointments: DataFrame, last_full_year: int | None = None) -> DataFrame:
+    done = appointments.filter(norm_eq("appt_status", config.COMPLETED) & F.col("fiscal_year").isNotNull()
+                               & F.col("fiscal_yearmonth").isNotNull())
     if last_full_year is not None:
         done = done.filter(F.col("fiscal_year") <= last_full_year)
-    monthly = done.groupBy(report_label(SPEC).alias(SPEC), "fiscal_year",
+    # The name is wrapped so that joins match the group without one.
+    monthly = done.groupBy(F.struct(report_label(SPEC).alias("name")).alias(SPEC), "fiscal_year",
                            F.month("fiscal_yearmonth").alias("fiscal_period")).agg(
         F.count(F.lit(1)).alias("visits")
     )
@@ -59,14 +59,13 @@ def visit_volume_forecast(appointments: DataFrame, min_growth: float = 0.5, max_
     prev = ranked.filter(F.col("r") == 2).select(SPEC, F.col("year_total").alias("prev_total"))
     basis = last.join(prev, SPEC, "left").withColumn(
         "growth",
-        F.least(F.greatest(F.coalesce(F.col("level") / F.col("prev_total"), F.lit(1.0)), F.lit(min_growth)),
-                F.lit(max_growth)),
+        F.coalesce(F.col("level") / F.col("prev_total"), F.lit(1.0)),
     )
     out = basis.join(shares, SPEC)
     month_of_period = ((F.col("fiscal_period") + 5) % 12) + 1
     calendar_year = F.when(F.col("fiscal_period") <= 6, target_year - 1).otherwise(target_year)
     return out.select(
-        SPEC,
+        F.col(f"{SPEC}.name").alias(SPEC),
         target_year.cast("int").alias("fiscal_year"),
         F.col("fiscal_period").cast("int"),
         F.make_date(calendar_year, month_of_period, F.lit(1)).alias("month_start"),

@@ -1,15 +1,7 @@
 """Identity linkage: connected clusters of clinical (mrn) and billing (pat_id) patient ids.
 
-The graph is bipartite: an edge joins an mrn and a pat_id that share an
-encounter. Clusters are found by label propagation: every node starts with a
-label (an mrn its own id, a pat_id the smallest mrn it touches) and each round
-takes the smallest label among its neighbours; when no label changes, each
-label is the smallest mrn of its component. A round is one join of the edge
-list with the labels plus a ``min`` aggregate (combined map-side, so hub ids
-with very many edges do not gather in one task). Labels are checkpointed to the
-shared checkpoint folder every round so the lineage stays short. The loop runs
-one small count per round on the driver and stops when nothing changes; the
-number of rounds is bounded by the graph's diameter.
+The graph is bipartite: an edge joins an mrn and a pat_id that share an encounter. Each
+cluster is named by its smallest mrn.
 """
 
 from __future__ import annotations
@@ -17,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicframe.session import shared_dir
+from clinicframe.operators.components import connected_components
 
 
 def identity_edges(appointments: DataFrame, charges: DataFrame) -> DataFrame:
@@ -27,35 +19,15 @@ def identity_edges(appointments: DataFrame, charges: DataFrame) -> DataFrame:
     return a.join(c, "enc").select("mrn", "pat_id").distinct()
 
 
-def connected_clusters(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each node of the bipartite (mrn, pat_id) graph with the smallest mrn of its component."""
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    mrn_label = edges.select("mrn").distinct().select("mrn", F.col("mrn").alias("label"))
-    for _ in range(max_rounds):
-        pat_label = (
-            edges.join(mrn_label, "mrn").groupBy("pat_id").agg(F.min("label").alias("label"))
-        )
-        new_mrn_label = (
-            edges.join(pat_label, "pat_id").groupBy("mrn").agg(F.min("label").alias("label"))
-        ).checkpoint(eager=True)
-        changed = new_mrn_label.join(mrn_label.withColumnRenamed("label", "old"), "mrn").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        mrn_label = new_mrn_label
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    pat_label = edges.join(mrn_label, "mrn").groupBy("pat_id").agg(F.min("label").alias("label"))
-    nodes = mrn_label.select(F.lit("mrn").alias("id_type"), F.col("mrn").alias("id_value"), "label").unionByName(
-        pat_label.select(F.lit("pat_id").alias("id_type"), F.col("pat_id").alias("id_value"), "label")
-    )
-    sizes = nodes.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
-    return nodes.join(sizes, "label").select(
-        "id_type", "id_value", F.col("label").alias("cluster_id"), "cluster_size"
-    )
+def connected_clusters(edges: DataFrame) -> DataFrame:
+    """Each node of the (mrn, pat_id) graph with its cluster's smallest mrn and size."""
+    # The first letter keeps the two kinds of id apart and puts every mrn before every pat_id.
+    found = connected_components(edges.select(F.concat(F.lit("m"), "mrn").alias("a"), F.concat(F.lit("p"), "pat_id").alias("b")), "a", "b")
+    nodes = found.select(
+        F.when(F.col("node").startswith("m"), "mrn").otherwise("pat_id").alias("id_type"),
+        F.expr("substring(node, 2)").alias("id_value"), F.expr("substring(component, 2)").alias("cluster_id"))
+    sizes = nodes.groupBy("cluster_id").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
+    return nodes.join(sizes, "cluster_id").select("id_type", "id_value", "cluster_id", "cluster_size")
 
 
 def patient_identity_linkage(appointments: DataFrame, charges: DataFrame) -> DataFrame:

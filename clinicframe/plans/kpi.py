@@ -9,6 +9,8 @@ computed on it with windows, and the fact table is scanned once.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,7 +140,7 @@ def kpi_current(appointments: DataFrame, years: int = 3, growth: str = config.TA
         F.when(F.col("share_n") > 0, F.col("share_sum") / F.col("share_n").cast("decimal(20,0)")), 6
     )
     fy_target = F.when(
-        F.col(SPEC).isNotNull(), F.col("best_year").cast("decimal(20,0)") * F.lit(growth).cast("decimal(4,2)")
+        F.col(SPEC).isNotNull(), F.col("best_year").cast("decimal(20,0)") * F.lit(Decimal(str(growth)))
     ).cast("decimal(18,2)")
     target = F.when(is_hist & (F.col("fiscal_year") == F.col("last_year")), F.struct(
         mean_share.alias("target_weighted_average"),

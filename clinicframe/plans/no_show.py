@@ -23,22 +23,22 @@ from pyspark.sql import functions as F
 from clinicframe import config
 from clinicframe.functions.dates import age_in_years
 from clinicframe.functions.text import norm, read_int, report_label
-from clinicframe.operators.joins import skew_split_join
+from clinicframe.operators.joins import spread_left_join
 
 CATEGORICAL = ("specialty", "department", "slot_weekday", "slot_hour", "slot_month", "booked_weekday",
                "lead_band", "age_band", "sex")
-NUMERIC = ("lead_days_capped", "lead_missing", "age_years_capped")
+NUMERIC = ("lead_days", "lead_missing", "age_years")
 
 
 def booking_features(appointments: DataFrame, patients: DataFrame) -> DataFrame:
     """One feature row per appointment, from columns known at booking (never the outcome)."""
     people = patients.select("mrn", "birth_date", F.upper(F.trim("sex")).alias("sex"))
-    a = skew_split_join(appointments.select(
+    a = spread_left_join(appointments.select(
         "csn", "mrn", "appt_date", "appt_time", "appt_made_date", "appt_status",
         report_label("dept_specialty_name").alias("specialty"),
         F.col("department_name").alias("department"),
         read_int("days_to_appt").alias("lead_days"),
-    ), people, "mrn", "left")
+    ), people, "mrn")
     lead = F.when(F.col("lead_days") >= 0, F.col("lead_days"))
     age = age_in_years("birth_date", "appt_date")
     lead_band = (
@@ -60,10 +60,9 @@ def booking_features(appointments: DataFrame, patients: DataFrame) -> DataFrame:
         lead_band.alias("lead_band"),
         age_band.alias("age_band"),
         F.coalesce("sex", F.lit("U")).alias("sex"),
-        F.least(F.coalesce(lead, F.lit(0)), F.lit(120)).cast("double").alias("lead_days_capped"),
+        F.coalesce(lead, F.lit(0)).cast("double").alias("lead_days"),
         F.when(lead.isNull(), 1.0).otherwise(0.0).alias("lead_missing"),
-        F.least(F.greatest(F.coalesce(age, F.lit(40)), F.lit(0)), F.lit(100)).cast("double").alias(
-            "age_years_capped"),
+        F.coalesce(age, F.lit(40)).cast("double").alias("age_years"),
     )
 
 

@@ -12,7 +12,7 @@ from clinicframe.functions.dates import age_in_years, week_start
 from clinicframe.functions.decimals import ratio
 from clinicframe.functions.text import norm, norm_eq, read_int, report_label
 from clinicframe.operators.calendar import business_days_between
-from clinicframe.operators.joins import skew_split_join
+from clinicframe.operators.joins import spread_left_join
 
 SPEC = "dept_specialty_name"
 
@@ -169,7 +169,7 @@ def department_monthly_wait(appointments: DataFrame) -> DataFrame:
 def age_at_visit(appointments: DataFrame, patients: DataFrame) -> DataFrame:
     """Patient age in completed years on each appointment day (Feb 29 birthdays reached on Mar 1)."""
     people = patients.filter(F.col("birth_date").isNotNull()).select("mrn", "birth_date")
-    return skew_split_join(appointments.select("csn", "mrn", "appt_date"), people, "mrn").select(
+    return appointments.select("csn", "mrn", "appt_date").join(people, "mrn").select(
         "csn", "mrn", "birth_date", "appt_date", age_in_years("birth_date", "appt_date").alias("age_years")
     )
 
@@ -181,7 +181,7 @@ def patient_age_band_visits(appointments: DataFrame, patients: DataFrame) -> Dat
     """Completed visits per specialty and age band at the visit; unknown or negative ages form 'unknown'."""
     people = patients.select("mrn", "birth_date")
     visits = _completed(appointments).select("mrn", "appt_date", report_label(SPEC).alias(SPEC))
-    joined = skew_split_join(visits, people, "mrn", "left")
+    joined = spread_left_join(visits, people, "mrn")
     age = age_in_years("birth_date", "appt_date")
     band = F.when(age.isNull() | (age < 0), "unknown")
     for lo, hi, label in AGE_BANDS:

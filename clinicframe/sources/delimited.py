@@ -3,7 +3,9 @@
 Files have one header line, fields separated by '|', no quoting or escaping
 (a '"' inside a value is literal), an empty field for null, dates as
 yyyy-MM-dd and timestamps as yyyy-MM-dd HH:mm:ss.ffffff. Columns are matched by
-position against the declared 51-column schema.
+position against the declared 51-column schema. A line with another number of fields or an
+unreadable date is not guessed at: it keeps its text in ``line`` and a reason in
+``reject_reason``, and all its columns are null.
 """
 
 from __future__ import annotations
@@ -16,21 +18,13 @@ from pyspark.sql import functions as F
 
 from clinicframe.schemas import APPOINTMENT_FILE_COLUMNS, APPOINTMENT_FILE_SCHEMA, SOURCE_FILE
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
-
-READ_OPTIONS: dict[str, str] = {
-    "sep": "|",
-    "header": "true",
-    "quote": "",
-    "enforceSchema": "true",
-    "mode": "PERMISSIVE",
-    "dateFormat": DATE_FORMAT,
-    "timestampNTZFormat": TIMESTAMP_FORMAT,
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}$"
+HEADER = "|".join(APPOINTMENT_FILE_COLUMNS)
+FIELD_COUNT = "field_count"
+BAD_DATE = "bad_date"
 
 WRITE_OPTIONS: dict[str, str] = {
     "sep": "|",
@@ -46,23 +40,43 @@ WRITE_OPTIONS: dict[str, str] = {
 }
 
 
-def with_source_file(df: DataFrame) -> DataFrame:
-    """Add the name of the file each row was read from."""
-    return df.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The columns of ``lines`` (one is ``line``), reject_reason and the 51 typed columns, null where rejected."""
+    fields = F.split("line", r"\|", -1)
+    values, unreadable = [], F.lit(False)
+    for i, field in enumerate(APPOINTMENT_FILE_SCHEMA.fields):
+        text = F.nullif(F.get(F.col("__fields"), F.lit(i)), F.lit(""))
+        kind = field.dataType.simpleString()
+        if kind != "string":
+            read = F.when(text.rlike(DATE_PATTERN if kind == "date" else TIMESTAMP_PATTERN), text.try_cast(kind))
+            unreadable = unreadable | (text.isNotNull() & read.isNull())
+            text = read
+        values.append(text.alias(field.name))
+    split = lines.withColumn("__fields", fields)
+    reason = F.when(F.size("__fields") != len(values), FIELD_COUNT).when(unreadable, BAD_DATE)
+    typed = split.select(*lines.columns, reason.alias("reject_reason"), F.struct(*values).alias("__row"))
+    return typed.select(*lines.columns, "reject_reason", *[
+        F.when(F.col("reject_reason").isNull(), F.col(f"__row.{c}")).alias(c) for c in APPOINTMENT_FILE_COLUMNS])
+
+
+def _parsed_files(text: DataFrame) -> DataFrame:
+    lines = text.select(F.col("value").alias("line"), F.col("_metadata.file_name").alias(SOURCE_FILE))
+    parsed = parse_lines(lines.filter(F.lower("line") != HEADER))
+    return parsed.select(*APPOINTMENT_FILE_COLUMNS, SOURCE_FILE, "reject_reason",
+                         F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"))
 
 
 def read_appointment_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read daily appointment files with the declared schema, adding ``source_file`` from each file's name."""
-    reader = spark.read.schema(APPOINTMENT_FILE_SCHEMA).options(**READ_OPTIONS)
-    return with_source_file(reader.csv(paths))
+    """Read daily appointment files: the declared columns, ``source_file``, ``reject_reason`` and a rejected ``line``."""
+    return _parsed_files(spark.read.text(paths))
 
 
 def stream_appointment_files(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same files as a stream: each file arriving in ``inbox`` is read once."""
-    reader = spark.readStream.schema(APPOINTMENT_FILE_SCHEMA).options(**READ_OPTIONS)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return with_source_file(reader.csv(inbox))
+    return _parsed_files(reader.text(inbox))
 
 
 def _fs(spark: SparkSession, path: str):

@@ -18,6 +18,9 @@ TABLES = (
     "pcp_snapshot",
     "nurse_only_patients",
     "order_set_events",
+    "appointment_file_lines",
+    "department_directory",
+    "provider_directory",
 )
 
 
@@ -33,9 +36,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 class Warehouse:
     """Lazy accessor for the warehouse tables under one folder."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, **tables: DataFrame):
+        """``tables`` take the place of those in the folder."""
         self.spark = spark
         self.base_dir = base_dir
+        self.__dict__.update(tables)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:

@@ -89,13 +89,13 @@ def test_replay_equals_file_by_file(spark, scale):
     assert sum(r[1] or 0 for r in expected_log) == len(expected_table)
 
 
-@pytest.mark.parametrize("scale,broadcast_keys_limit", [("sf0.001", 0), ("sf0.001", 2_000_000), ("odd", 2_000_000)])
-def test_resume_after_stop_matches_one_pass(spark, scale, broadcast_keys_limit):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_resume_after_stop_matches_one_pass(spark, scale):
     base = scale_dir(scale)
     drops = read_table(spark, base, "appointment_drops")
     one = AppointmentStore(spark, new_work_dir(spark, "one-pass"))
     ingest_files(one, drops)
-    resumed = AppointmentStore(spark, new_work_dir(spark, "resumed"), broadcast_keys_limit=broadcast_keys_limit)
+    resumed = AppointmentStore(spark, new_work_dir(spark, "resumed"))
     ingest_files(resumed, drops, files_per_commit=150, max_commits=2)
     assert resumed.latest() == 2
     first_part = resumed.applied_files()

@@ -1,40 +1,10 @@
-"""The skew-split join returns exactly the plain join, with and without heavy keys."""
-
 from __future__ import annotations
 
-from collections import Counter
-
-import pytest
-
-from clinicframe.operators.joins import heavy_keys, skew_split_join
-from clinicframe.sources.tables import read_table
-
-from warehouse_dirs import scale_dir
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_skew_split_join_equals_plain_join(spark, how):
-    base = scale_dir("odd")
-    appts = read_table(spark, base, "appointments").select("csn", "mrn", "appt_date")
-    people = read_table(spark, base, "patients").select("mrn", "birth_date")
-    assert "1999999999" in heavy_keys(appts, "mrn")
-    got = skew_split_join(appts, people, "mrn", how)
-    want = appts.join(people, "mrn", how)
-    assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
-
-
-def test_hot_key_with_wide_small_side_falls_back(spark):
-    # made-up rows: key "h" is heavy on the left and repeated on the right
-    big = spark.createDataFrame([("h", i) for i in range(50)] + [("c", 1), (None, 2)], "k string, v int")
-    small = spark.createDataFrame([("h", j) for j in range(5)] + [("c", 9)], "k string, w int")
-    for limit in (2, 1000):
-        got = skew_split_join(big, small, "k", "left", support=0.1, max_rows_per_hot_key=limit)
-        want = big.join(small, "k", "left")
-        assert Counter(map(tuple, got.select(*want.columns).collect())) == Counter(map(tuple, want.collect()))
+from clinicframe.operators.joins import spread_left_join
 
 
-def test_heavy_key_list_is_bounded(spark):
-    # made-up keys: 10,000 distinct values plus one key holding a third of the rows
-    df = spark.range(15000).selectExpr("CASE WHEN id < 5000 THEN 'hot' ELSE CAST(id AS STRING) END AS k")
-    keys = heavy_keys(df, "k", support=0.01)
-    assert "hot" in keys and len(keys) <= 100
+def test_equals_a_plain_left_join(spark):
+    big = spark.createDataFrame([(None, i) for i in range(500)] + [("hot", i) for i in range(500)] + [("x", 1), ("none", 2)], "k string, v int")
+    small = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("x", "c"), (None, "d")], "k string, w string")
+    rows = lambda df: sorted(map(str, df.select("k", "v", "w").collect()))
+    assert rows(spread_left_join(big, small, "k")) == rows(big.join(small, "k", "left"))
