@@ -501,6 +501,17 @@ def refresh_clinic_reports(spark: SparkSession, warehouse_dir: str, out_dir: str
     return reduce(DataFrame.unionByName, counts)
 
 
+def specialty_target_attainment(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Visits against the seasonal monthly target per specialty, with the cumulative gap."""
+    return ordered_report(kpi.specialty_target_attainment(_wh(spark, warehouse_dir).appointments),
+                          ["dept_specialty_name", "month_start"])
+
+
+def provider_no_show_rate(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """No-show rate per visit provider and fiscal quarter up to the as-of date."""
+    return visits.provider_no_show_rate(_wh(spark, warehouse_dir).appointments)
+
+
 #: Every report that the daily refresh writes.
 REFRESHED = (
     kpi_history, kpi_current, eligible_encounters, access_monthly, access_monthly_by_specialty,
@@ -509,5 +520,5 @@ REFRESHED = (
     patient_yearly_visits, rolling_12_month_volume, no_show_rate_monthly, department_status_monthly,
     provider_daily_load, future_booking_load, order_set_usage, order_type_monthly, order_set_adoption,
     referral_completion, charge_revenue_monthly, encounter_charge_totals, unbilled_completed_encounters,
-    appointment_load_log,
+    specialty_target_attainment, provider_no_show_rate, appointment_load_log,
 )

@@ -52,11 +52,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             unreadable = unreadable | (text.isNotNull() & read.isNull())
             text = read
         values.append(text.alias(field.name))
-    split = lines.withColumn("__fields", fields)
     reason = F.when(F.size("__fields") != len(values), FIELD_COUNT).when(unreadable, BAD_DATE)
-    typed = split.select(*lines.columns, reason.alias("reject_reason"), F.struct(*values).alias("__row"))
+    # A generator, unlike a projection, is not repeated inside the filters that follow.
+    row = F.inline(F.array(F.struct(reason.alias("reject_reason"), *values)))
+    typed = lines.withColumn("__fields", fields).select(*lines.columns, row)
     return typed.select(*lines.columns, "reject_reason", *[
-        F.when(F.col("reject_reason").isNull(), F.col(f"__row.{c}")).alias(c) for c in APPOINTMENT_FILE_COLUMNS])
+        F.when(F.col("reject_reason").isNull(), F.col(c)).alias(c) for c in APPOINTMENT_FILE_COLUMNS])
 
 
 def _parsed_files(text: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def test_pipe_files_round_trip_exactly(spark):
     assert names == ingest.file_names(drops)
     back = read_appointment_files(spark, out)
     types = lambda df: [(f.name, f.dataType) for f in df.schema.fields]
-    assert types(back) == types(drops.select(*APPOINTMENT_FILE_COLUMNS, SOURCE_FILE))
+    assert back.filter("reject_reason is not null").count() == 0
+    assert types(back.drop("reject_reason", "line")) == types(drops.select(*APPOINTMENT_FILE_COLUMNS, SOURCE_FILE))
     assert _rows(back) == _rows(drops)
 
 
