@@ -77,7 +77,7 @@ def orphan_charges(charges: DataFrame, appointments: DataFrame) -> DataFrame:
 
 def charges_missing_procedure(charges: DataFrame, procedures: DataFrame) -> DataFrame:
     """Procedure ids billed but absent from the (small, fixed) procedure catalog, with their volume."""
-    lines = distinct_lines(charges).join(F.broadcast(procedures.select("proc_id")), "proc_id", "left_anti")
+    lines = distinct_lines(charges).join(procedures.select("proc_id"), "proc_id", "left_anti")
     return lines.groupBy("proc_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_lines"),
         F.sum("charge_amount").cast("decimal(22,2)").alias("total_amount"),
