@@ -93,9 +93,8 @@ def expand_to_days(df: DataFrame, calendar: DataFrame, start: str | Column, end:
                    out: str = "date") -> DataFrame:
     """One row per calendar day in [start, end] for each input row (a left range join to the calendar).
 
-    A row whose range holds no calendar day gives one row with a null day. The
-    calendar is assumed gap-free (see :func:`calendar_integrity`); the range is
-    clipped to its first and last day.
+    A row whose range holds no calendar day gives one row with a null day. Days that
+    the calendar lacks are left out.
     """
     s, e = _c(start), _c(end)
     lo_b = calendar.agg(F.min("date")).scalar()
@@ -103,6 +102,8 @@ def expand_to_days(df: DataFrame, calendar: DataFrame, start: str | Column, end:
     lo = F.when(s.isNotNull(), F.greatest(s, lo_b))
     hi = F.when(e.isNotNull(), F.least(e, hi_b))
     days = F.when(lo <= hi, F.sequence(lo, hi))
+    missing = calendar.agg(F.array_except(F.sequence(F.min("date"), F.max("date")), F.collect_set("date"))).scalar()
+    days = F.when(F.size(missing) > 0, F.array_except(days, missing)).otherwise(days)
     return df.withColumn(out, F.explode_outer(days))
 
 

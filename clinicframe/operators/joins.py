@@ -1,8 +1,8 @@
-"""Left join that deals out rows without a key.
+"""Joins that deal out rows without a key.
 
 Adaptive execution splits a join partition that one frequent key has swollen, so such
-keys need no special plan. Rows whose key is null match nothing, yet a left join would
-send all of them to one task; here they spread by a hash of the row.
+keys need no special plan. Rows whose key is null match nothing, yet a left or anti join
+would send all of them to one task; here they spread by a hash of the row.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread_left_join(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
-    """``big.join(small, key, "left")``, with the null keys of ``big`` spread over all tasks."""
+def spread_left_join(big: DataFrame, small: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``big.join(small, key, how)`` for a left or left anti join, with the null keys of ``big`` spread over all tasks."""
     spread = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(*big.columns), F.lit(1 << 20))).otherwise(F.lit(-1))
     return big.withColumn("__spread", spread).join(
-        small.withColumn("__spread", F.lit(-1).cast("long")), [key, "__spread"], "left").drop("__spread")
+        small.withColumn("__spread", F.lit(-1).cast("long")), [key, "__spread"], how).drop("__spread")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clinicframe import config
 from clinicframe.functions.text import norm_eq
+from clinicframe.operators.joins import spread_left_join
 
 
 def distinct_lines(charges: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def em_level_distribution(charges: DataFrame, appointments: DataFrame) -> DataFr
         F.year("orig_service_date").alias("service_year"),
     )
     provider = appointments.select(F.col("csn").alias("pat_enc_csn_id"), "visit_prov_id")
-    joined = lines.join(provider, "pat_enc_csn_id", "left")
+    joined = spread_left_join(lines, provider, "pat_enc_csn_id")
     counts = [F.count_if(F.col("level") == i).cast("long").alias(f"level_{i}") for i in range(1, 6)]
     return joined.groupBy("visit_prov_id", "service_year").agg(
         *counts, F.count(F.lit(1)).cast("long").alias("n_lines")
@@ -69,10 +70,9 @@ def em_level_distribution(charges: DataFrame, appointments: DataFrame) -> DataFr
 def orphan_charges(charges: DataFrame, appointments: DataFrame) -> DataFrame:
     """Charge lines whose encounter is not in the appointment table."""
     known = appointments.select(F.col("csn").alias("pat_enc_csn_id"))
-    return (
-        distinct_lines(charges).join(known, "pat_enc_csn_id", "left_anti")
-        .select("charge_line_id", "pat_enc_csn_id", "cpt_code", "orig_service_date", "charge_amount")
-    )
+    lines = distinct_lines(charges).select(
+        "charge_line_id", "pat_enc_csn_id", "cpt_code", "orig_service_date", "charge_amount")
+    return spread_left_join(lines, known, "pat_enc_csn_id", "left_anti").select(*lines.columns)
 
 
 def charges_missing_procedure(charges: DataFrame, procedures: DataFrame) -> DataFrame:

@@ -139,11 +139,14 @@ def unassigned_daily_census(unassigned: DataFrame, calendar: DataFrame,
     )
     events = per_patient.select(F.col("s").alias("day"), F.lit(1).alias("delta")).unionByName(
         per_patient.select(F.date_add("e", 1).alias("day"), F.lit(-1).alias("delta"))
-    ).groupBy("day").agg(F.sum("delta").alias("delta"))
-    days = calendar.select(F.col("date").alias("day")).distinct().join(F.broadcast(events), "day", "left")
+    )
+    # A start or end on a day that the calendar lacks still counts for the days after it.
+    days = events.withColumn("listed", F.lit(False)).unionByName(
+        calendar.select(F.col("date").alias("day"), F.lit(0).alias("delta"), F.lit(True).alias("listed"))
+    ).groupBy("day").agg(F.sum("delta").alias("delta"), F.max("listed").alias("listed"))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    census = days.select(F.col("day").alias("date"), F.sum(F.coalesce("delta", F.lit(0))).over(w).alias("n"))
-    return census.filter(F.col("n") > 0).select("date", F.col("n").cast("long").alias("n_patients"))
+    census = days.select(F.col("day").alias("date"), "listed", F.sum("delta").over(w).alias("n"))
+    return census.filter(F.col("listed") & (F.col("n") > 0)).select("date", F.col("n").cast("long").alias("n_patients"))
 
 
 def pcp_gap_closure_rate(unassigned: DataFrame) -> DataFrame:

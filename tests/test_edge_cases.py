@@ -88,6 +88,9 @@ def test_expand_to_days(spark):
     rows = sorted((r.k, r.date) for r in expand_to_days(df, cal, "s", "e").collect())
     assert rows == [("a", D(2024, 1, 2)), ("a", D(2024, 1, 3)), ("a", D(2024, 1, 4)),
                     ("b", D(2024, 1, 30)), ("b", D(2024, 1, 31)), ("c", None)]
+    gap = cal.filter(~F.col("date").isin(D(2024, 1, 2), D(2024, 1, 31)))
+    rows = sorted((r.k, r.date) for r in expand_to_days(df, gap, "s", "e").collect())
+    assert rows == [("a", D(2024, 1, 3)), ("a", D(2024, 1, 4)), ("b", D(2024, 1, 30)), ("c", None)]
 
 
 APPT_SCHEMA = T.StructType([
@@ -262,6 +265,9 @@ def test_unassigned_days_and_census(spark):
     census = sorted((r.date, r.n_patients) for r in care_gap.unassigned_daily_census(un, cal).collect())
     assert census == [(D(2024, 1, 2), 1), (D(2024, 1, 3), 1), (D(2024, 1, 4), 1),
                       (D(2025, 10, 30), 1), (D(2025, 10, 31), 1)]
+    gap = cal.filter(~F.col("date").isin(D(2024, 1, 2), D(2024, 1, 5)))  # a start and the day after an end
+    census = sorted((r.date, r.n_patients) for r in care_gap.unassigned_daily_census(un, gap).collect())
+    assert census == [(D(2024, 1, 3), 1), (D(2024, 1, 4), 1), (D(2025, 10, 30), 1), (D(2025, 10, 31), 1)]
 
 
 def test_order_set_counts(spark):

@@ -8,3 +8,5 @@ def test_equals_a_plain_left_join(spark):
     small = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("x", "c"), (None, "d")], "k string, w string")
     rows = lambda df: sorted(map(str, df.select("k", "v", "w").collect()))
     assert rows(spread_left_join(big, small, "k")) == rows(big.join(small, "k", "left"))
+    rows = lambda df: sorted(map(str, df.select("k", "v").collect()))
+    assert rows(spread_left_join(big, small, "k", "left_anti")) == rows(big.join(small, "k", "left_anti"))
