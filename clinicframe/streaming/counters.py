@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _sink(root: str):
@@ -28,7 +30,13 @@ def _sink(root: str):
 
 
 def run_counter(counts: DataFrame, sink_root: str, checkpoint: str) -> None:
-    """Run a streaming aggregate until the available input is consumed, emitting changed keys."""
+    """Run a streaming aggregate until the available input is consumed, emitting changed keys.
+
+    The ids seen grow with the stream, so its state is kept on disk, not in executor memory.
+    """
+    conf = counts.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ON_DISK)
     query = (
         counts.writeStream.outputMode("update")
         .foreachBatch(_sink(sink_root))
@@ -36,6 +44,7 @@ def run_counter(counts: DataFrame, sink_root: str, checkpoint: str) -> None:
         .trigger(availableNow=True)
         .start()
     )
+    conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
