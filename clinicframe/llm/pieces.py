@@ -38,6 +38,7 @@ class PieceModel:
     """The pieces of a SentencePiece model file, with encode() and decode() for whole texts."""
 
     def __init__(self, path: str, remembered: int = 200_000):
+        import ahocorasick
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
         with open(path, "rb") as file:
@@ -53,6 +54,10 @@ class PieceModel:
         self.unknown = of_type(UNKNOWN)[0][0]
         self.unknown_score = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
         self.longest = max(map(len, self.ids), default=1)
+        self.places = ahocorasick.Automaton()
+        for piece in self.ids:
+            self.places.add_word(piece, piece)
+        self.places.make_automaton()
         self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.surface = [b""] * len(model.pieces)
         for text, i in self.ids.items():
@@ -96,11 +101,18 @@ class PieceModel:
                 path.append(piece)
             return path[::-1]
 
+        matches, over = self.places.iter(text), (len(text), "")  # by their last position, longest first
+        last, match = next(matches, over)
         for end in range(1, len(text) + 1):
-            found = None
-            for start in range(max(done, end - self.longest), end):
-                piece = text[start:end]
-                if start not in best or piece not in self.ids and end - start > 1:
+            found, ending = None, []
+            while last < end:
+                ending.append(match)
+                last, match = next(matches, over)
+            if text[end - 1] not in self.ids:
+                ending.append(text[end - 1])
+            for piece in ending:
+                start = end - len(piece)
+                if start not in best:
                     continue
                 score, _, before = best[start]
                 if self.unigram:
@@ -115,9 +127,9 @@ class PieceModel:
             if end - done >= 4 * self.longest:
                 open_ends = {e for e in range(end - self.longest + 1, end + 1) if e in best}
                 while len(open_ends) > 1:
-                    last = max(open_ends)
-                    open_ends.remove(last)
-                    open_ends.add(best[last][1])
+                    farthest = max(open_ends)
+                    open_ends.remove(farthest)
+                    open_ends.add(best[farthest][1])
                 if (met := open_ends.pop()) > done:
                     yield from back(met)
                     done = met
