@@ -115,6 +115,12 @@ def fuse(evidence: DataFrame, classes: tuple[str, ...], weight: float = 5.0) ->
                         F.array_max("p").alias("confidence"))
 
 
+def declared_language(html: Column) -> Column:
+    """The language that the first <html> tag with a lang attribute names, or null. Tags may be of any length."""
+    tags = F.array_join(F.regexp_extract_all(html, F.lit(r"(?i)<html[^>]*"), F.lit(0)), ">")
+    return F.nullif(F.lower(F.regexp_extract(tags, r"(?i)\slang\s*=\s*[\"']?([a-z]{2,3})\b", 1)), F.lit(""))
+
+
 def page_languages(pages: DataFrame, known: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
     """One row per page: (page_id, lang, confidence). known has columns text and lang.
 
@@ -124,7 +130,7 @@ def page_languages(pages: DataFrame, known: DataFrame, languages: tuple[str, ...
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = pages.select(
         F.col("page_id").alias("id"), text_likelihoods(pages.sparkSession, train(known, languages), True)(F.col("html")).alias("likelihood"),
-        F.nullif(F.lower(F.regexp_extract("html", r"(?i)<html[^>]{0,500}?\slang\s*=\s*[\"']?([a-z]{2,3})\b", 1)), F.lit("")).alias("declared"),
+        declared_language(F.col("html")).alias("declared"),
         F.substring_index(host, ".", -1).alias("suffix"), F.substring_index(host, ".", -3).alias("domain"), host.alias("host"))
     return fuse(rows, (*languages, UNKNOWN)).withColumnRenamed("id", "page_id")
 

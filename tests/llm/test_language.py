@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from clinicframe.llm.language import document_languages, in_known_language, page_languages, web_page_languages
+from clinicframe.llm.language import declared_language, document_languages, in_known_language, page_languages, web_page_languages
 from clinicframe.sources.tables import read_table
 
 
@@ -39,3 +39,10 @@ def test_unknown_script_is_rejected_and_odd_rows_pass(spark, sf001, odd_docs, no
     assert document_languages(odd_docs).count() == odd_docs.count()
     assert in_known_language(odd_docs).columns == odd_docs.columns
     assert in_known_language(no_docs).count() == 0
+
+
+def test_declared_language_is_found_anywhere_in_the_tag(spark):
+    """Made-up pages; attributes of any length may stand before the language."""
+    pages = [f"<!doctype html><HTML data-x='{'y ' * 4000}' lang=\"de-AT\"><p>", "<html class=a><html lang=fr>", "<html><p lang=en>", "no tag", None]
+    found = spark.createDataFrame(list(enumerate(pages)), "n int, html string").select("n", declared_language(F.col("html")).alias("lang"))
+    assert [r.lang for r in found.orderBy("n").collect()] == ["de", "fr", None, None, None]
