@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import xxhash
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -28,3 +30,20 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 16 <
             held += n or 0
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+class WordHashes(dict):
+    """64-bit hashes of words, remembered up to a bound."""
+
+    def __init__(self, seed: int = 0, most: int = 1 << 20):
+        super().__init__()
+        self.seed, self.most = seed, most
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.most:
+            self.clear()
+        self[word] = found = xxhash.xxh64_intdigest(word, self.seed)
+        return found
+
+    def of(self, said: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, said), np.uint64, len(said))
