@@ -9,9 +9,9 @@ equal sets are reduced to one first.
 Sets that meet under a band are compared in two steps, so that a large group of near copies
 never yields all its pairs. First each set is compared with a few centres drawn from its band, and
 the links found join into components. Then only bands that still hold several components are left,
-and there only sets of different components are compared. In both steps the registers of
-both sets jointly give the likelihood of each possible similarity, pairs for which the wanted
-one is out of the question go, and the full sets of all others decide.
+and there only sets of different components are compared, tile by tile. In both steps the
+registers of both sets jointly give the likelihood of each possible similarity, pairs for which
+the wanted one is out of the question go, and the full sets of all others decide.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicframe.llm.simhash import spanning_forest
 from clinicframe.llm.words import WordHashes, slices, words
 from clinicframe.operators.components import connected_components
 from clinicframe.session import stored
@@ -36,6 +37,8 @@ BANDS, ROWS = 32, 5
 OUT_OF_QUESTION = 12.5
 #: Sets of each band that all its others are compared with first.
 CENTRES = 4
+#: Most sets, and about as many elements, that a tile holds.
+TILE_SETS, TILE_ELEMENTS = 256, 200_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(13).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -149,32 +152,45 @@ def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(judged, pairs.select("a", "b").schema)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets share percent of their union or more."""
+def shingle_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
+    """(id, held): the full set of each document whose id is in ids."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in slices(batches, "body", 1 << 20):
             sets = [shingle_set(x, shingle, hashes).view(np.int64) for x in batch.column("body").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "held"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     held = docs.join(ids, "id", "left_semi").select("id", "body").mapInArrow(listed, f"id {_id_type(docs)}, held array<long>")
-    held = stored(held, "shingle-sets")
-    held = held.dropDuplicates(["id"])
+    return stored(held, "shingle-sets").dropDuplicates(["id"])
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets share percent of their union or more."""
+    held = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), shingle)
     both = pairs.join(held.select(F.col("id").alias("a"), F.col("held").alias("held_a")), "a").join(
         held.select(F.col("id").alias("b"), F.col("held").alias("held_b")), "b")
     return both.select("a", "b", F.size(F.array_intersect("held_a", "held_b")).alias("both"), (F.size("held_a") + F.size("held_b")).alias("sizes")).filter(
         F.col("both") * (100 + percent) >= F.col("sizes") * percent).select("a", "b")
 
 
-def between_components(members: DataFrame, sets: DataFrame, percent: int, tile: int = 256) -> DataFrame:
-    """Plausible pairs (a, b) of members (band, id, component) that share a band but no component."""
-    open_bands = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).filter("low != high")
-    tiles = stored(
-        members.join(open_bands.select("band", "n"), "band").join(sets.select("id", "n_shingles", "sketch"), "id")
-        .groupBy("band", F.expr(f"pmod(xxhash64(id), ceil(n / {tile}))").alias("tile"))
-        .agg(F.collect_list(F.struct("id", "component", "n_shingles", "sketch")).alias("held")), "band-tiles")
-    pairs = tiles.join(tiles.select("band", F.col("tile").alias("other_tile"), F.col("held").alias("other")), "band").filter("tile <= other_tile")
+def tile_pairs(members: DataFrame, *carried: str) -> DataFrame:
+    """(band, held, other): the members (band, id, component, n_shingles, ...) of each band of several components, in pairs of bounded tiles."""
+    size = F.greatest(F.count(F.lit(1)) / TILE_SETS, F.sum("n_shingles") / TILE_ELEMENTS)
+    bands = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(size).alias("tiles")).filter("low != high")
+    tiles = stored(members.join(bands.select("band", "tiles"), "band").groupBy("band", F.expr("pmod(xxhash64(id), tiles)").alias("tile"))
+                   .agg(F.collect_list(F.struct("id", "component", "n_shingles", *carried)).alias("held")), "band-tiles")
+    return tiles.join(tiles.select("band", F.col("tile").alias("other_tile"), F.col("held").alias("other")), "band").filter(
+        "tile <= other_tile").select("band", "held", "other")
+
+
+def apart(a: pa.StructArray, b: pa.StructArray) -> np.ndarray:
+    """Which members of tile a lie in another component than which of tile b."""
+    of = np.unique(np.array(a.field("component").to_pylist() + b.field("component").to_pylist()), return_inverse=True)[1]
+    return of[:len(a), None] != of[None, len(a):]
+
+
+def open_members(members: DataFrame, percent: int) -> DataFrame:
+    """The members (band, id, component) whose registers let them link to one of another component of their band."""
     size, share = BANDS * ROWS, percent / 100
     least = size * share - 5 * (size * share * (1 - share)) ** 0.5  # equal registers, less 5 standard errors
 
@@ -182,17 +198,48 @@ def between_components(members: DataFrame, sets: DataFrame, percent: int, tile:
         for batch in batches:
             for k in range(batch.num_rows):
                 a, b = (batch.column(c)[k].values for c in ("held", "other"))
-                sketches = [_unpacked(x.field("sketch")) for x in (a, b)]
-                sizes = [x.field("n_shingles").to_numpy() for x in (a, b)]
-                of = np.unique(np.array(a.field("component").to_pylist() + b.field("component").to_pylist()), return_inverse=True)[1]
-                other = [np.flatnonzero(of[len(a):] != part) for part in of[:len(a)]]
-                near = [j[(sketches[1][j] == row).sum(axis=1) >= least] for row, j in zip(sketches[0], other, strict=True)]
-                i, j = np.repeat(np.arange(len(a)), [len(x) for x in near]), np.concatenate(near)
-                keep = may_link(sketches[0][i], sketches[1][j], sizes[0][i], sizes[1][j], percent)
-                yield pa.RecordBatch.from_arrays([a.field("id").take(pa.array(i[keep])), b.field("id").take(pa.array(j[keep]))], ["a", "b"])
+                x, y = (_unpacked(t.field("sketch")) for t in (a, b))
+                near = [j[(y[j] == row).sum(axis=1) >= least] for row, j in zip(x, map(np.flatnonzero, apart(a, b)), strict=True)]
+                i, j = np.repeat(np.arange(len(a)), [len(n) for n in near]), np.concatenate(near)
+                keep = may_link(x[i], y[j], a.field("n_shingles").to_numpy()[i], b.field("n_shingles").to_numpy()[j], percent)
+                for t, found in ((a, np.unique(i[keep])), (b, np.unique(j[keep]))):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), batch.column("band")[k].as_py())), *(
+                        t.field(c).take(pa.array(found)) for c in ("id", "component"))], ["band", "id", "component"])
+
+    id_type = _id_type(members)
+    return tile_pairs(members, "sketch").mapInArrow(compared, f"band long, id {id_type}, component {id_type}").distinct()
+
+
+def shared_elements(a: pa.ListArray, b: pa.ListArray, at_once: int = 4096) -> np.ndarray:
+    """How many elements each set of a has in common with each set of b."""
+    sides = [(x.flatten().to_numpy(), np.repeat(np.arange(len(x)), x.value_lengths().to_numpy())) for x in (a, b)]
+    common = np.intersect1d(*(np.unique(elements) for elements, _ in sides))
+    counts = np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, len(common), at_once):
+        some = common[start:start + at_once]
+        has = [np.zeros((len(x), len(some)), np.float32) for x in (a, b)]
+        for held, (elements, owner) in zip(has, sides, strict=True):
+            at = np.minimum(np.searchsorted(some, elements), len(some) - 1)
+            known = some[at] == elements
+            held[owner[known], at[known]] = 1
+        counts += has[0] @ has[1].T
+    return counts
+
+
+def links_between(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect whatever members (band, id, component, n_shingles, held) of different components have the wanted similarity."""
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                a, b = (batch.column(c)[k].values for c in ("held", "other"))
+                sizes = a.field("n_shingles").to_numpy()[:, None] + b.field("n_shingles").to_numpy()[None, :]
+                i, j = np.nonzero(apart(a, b) & (shared_elements(a.field("held"), b.field("held")) * (100 + percent) >= sizes * percent))
+                x, y = spanning_forest(i, len(a) + j, len(a) + len(b))
+                ids = pa.concat_arrays([a.field("id"), b.field("id")])
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(x)), ids.take(pa.array(y))], ["a", "b"])
 
-    found = pairs.select("held", "other").mapInArrow(compared, f"a {_id_type(sets)}, b {_id_type(sets)}")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    id_type = _id_type(members)
+    return tile_pairs(members, "held").mapInArrow(compared, f"a {id_type}, b {id_type}")
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, percent: int = 80) -> DataFrame:
@@ -221,7 +268,10 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     joined = stored(connected_components(links, "a", "b"), "near-components")
     placed = members.join(joined.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    rest = confirmed(stored(between_components(placed, sets, percent), "near-candidates"), docs, shingle, percent)
+    mixed_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("band")
+    open_sets = stored(open_members(placed.join(mixed_bands, "band", "left_semi").join(sets, "id"), percent), "open-members")
+    held = shingle_sets(docs, open_sets.select("id").distinct(), shingle).withColumn("n_shingles", F.size("held"))
+    rest = links_between(open_sets.join(held, "id"), percent)
     groups = connected_components(links.unionByName(rest), "a", "b").withColumnRenamed("node", "set_id")
 
     of_set = equal.join(groups, "set_id", "left").select("low", "high", F.coalesce("component", "set_id").alias("component"))
