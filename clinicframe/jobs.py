@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from clinicframe.operators import calendar as cal_ops
 from clinicframe.operators import ingest
+from clinicframe.operators.appointment_tables import AppointmentTables, load_new_files
 from clinicframe.operators.ordering import ordered_report
-from clinicframe.operators.store import AppointmentStore, ingest_files
 from clinicframe.plans import access, billing, care_gap, feed, feed_history, forecast, identity, kpi, no_show, \
     order_outcomes, pcp, reporting, usage, visits
 from clinicframe.session import new_work_dir, shared_dir, stored
@@ -281,28 +282,28 @@ def pcp_assignment_episodes(spark: SparkSession, warehouse_dir: str) -> DataFram
 
 # Daily appointment feed: ingest ------------------------------------------------------
 
-def run_appointment_ingest(spark: SparkSession, warehouse_dir: str, store_root: str | None = None,
-                           files_per_commit: int | None = None) -> AppointmentStore:
-    """Apply the daily files not yet committed to the warehouse's appointment store.
+def run_appointment_ingest(spark: SparkSession, warehouse_dir: str, root: str | None = None) -> AppointmentTables:
+    """Apply the daily files that are new or changed since they were last applied to the appointment tables under root.
 
-    By default the store lies under the shared folder at a place that follows from the
-    warehouse's, so a later report reads it instead of ingesting again.
+    By default these lie under the shared folder at a place that follows from the
+    warehouse's, so a later report only checks the files and reads the tables.
     """
     w = _wh(spark, warehouse_dir)
-    root = store_root or f"{shared_dir(spark)}/appointment-store-{zlib.crc32(w.base_dir.encode()):08x}"
-    return ingest_files(AppointmentStore(spark, root), w.appointment_drops, files_per_commit=files_per_commit)
+    if w.ingested:
+        return w.ingested
+    root = root or f"{shared_dir(spark)}/appointment-tables-{zlib.crc32(w.base_dir.encode()):08x}"
+    return load_new_files(AppointmentTables(spark, root), w.appointment_drops)
 
 
-def ingest_daily_file(spark: SparkSession, warehouse_dir: str, source_file: str | None = None,
-                      store_root: str | None = None) -> DataFrame:
+def ingest_daily_file(spark: SparkSession, warehouse_dir: str, source_file: str | None = None, root: str | None = None) -> DataFrame:
     """Apply one daily file (the last by default) on top of all earlier ones; returns its load-log row."""
     drops = _wh(spark, warehouse_dir).appointment_drops
     files = ingest.file_names(drops)
     name = source_file or (files[-1] if files else "")
-    store = AppointmentStore(spark, store_root or new_work_dir(spark, "appointment-store"))
-    store.commit(drops, [f for f in files if f < name])
-    store.commit(drops, [f for f in files if f == name])
-    return store.log().filter(F.col("file_name") == name)
+    tables = AppointmentTables(spark, root or new_work_dir(spark, "appointment-tables"))
+    load_new_files(tables, drops.filter(F.col("source_file") < name))
+    tables.load(drops, [f for f in files if f == name])
+    return tables.log().filter(F.col("file_name") == name)
 
 
 def load_appointment_file_lines(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -478,24 +479,23 @@ def build_reporting_appointments(spark: SparkSession, warehouse_dir: str) -> Dat
 def refresh_clinic_reports(spark: SparkSession, warehouse_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily entry point: ingest pending daily files, rebuild the reporting table, rewrite the reports.
 
-    Reports that read appointments use the reporting table rebuilt from the
-    refreshed ingest; the others read the warehouse tables. The appointment
-    store under ``out_dir`` is kept between runs, so a daily run applies only
-    the files that arrived since; each run writes its reports to a new run
-    folder. Returns a manifest (report, path, n_rows) of the written tables.
+    Reports that read appointments use the reporting table rebuilt from the refreshed
+    ingest, those of the daily feed the tables that this ingest wrote; the others read the
+    warehouse tables. The appointment tables under ``out_dir`` are kept between runs, so a daily
+    run applies only new and changed files; each run writes its reports, a few at a time, to a
+    new run folder. Returns a manifest (report, path, n_rows) of the written tables.
     """
     w = _wh(spark, warehouse_dir)
     root = out_dir or new_work_dir(spark, "clinic-reports")
-    store = run_appointment_ingest(spark, warehouse_dir, store_root=f"{root}/appointment-store")
+    ingested = run_appointment_ingest(spark, warehouse_dir, f"{root}/appointment-tables")
     run_dir = f"{root}/reports/run-{uuid.uuid4().hex[:12]}"
     rpt_path = f"{run_dir}/reporting_appointments"
-    reporting.build_reporting_appointments(store.table(), w.dim_date, w.department_directory,
+    reporting.build_reporting_appointments(ingested.table(), w.dim_date, w.department_directory,
                                            w.provider_directory).write.parquet(rpt_path)
-    refreshed = Warehouse(spark, w.base_dir, appointments=spark.read.parquet(rpt_path))
-    paths = {"reporting_appointments": rpt_path}
-    for report in REFRESHED:
-        paths[report.__name__] = f"{run_dir}/{report.__name__}"
-        report(spark, refreshed).write.parquet(paths[report.__name__])
+    refreshed = Warehouse(spark, w.base_dir, ingested, appointments=spark.read.parquet(rpt_path))
+    paths = {"reporting_appointments": rpt_path} | {report.__name__: f"{run_dir}/{report.__name__}" for report in REFRESHED}
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda report: report(spark, refreshed).write.parquet(paths[report.__name__]), REFRESHED))
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(
         F.lit(name).alias("report"), F.lit(path).alias("path"), "n_rows") for name, path in paths.items()]
     return reduce(DataFrame.unionByName, counts)
@@ -520,5 +520,9 @@ REFRESHED = (
     patient_yearly_visits, rolling_12_month_volume, no_show_rate_monthly, department_status_monthly,
     provider_daily_load, future_booking_load, order_set_usage, order_type_monthly, order_set_adoption,
     referral_completion, charge_revenue_monthly, encounter_charge_totals, unbilled_completed_encounters,
-    specialty_target_attainment, provider_no_show_rate, appointment_load_log,
+    specialty_target_attainment, provider_no_show_rate, appointment_load_log, return_visit_within_30_days,
+    patient_encounter_summary, first_specialty_visit, department_monthly_wait, patient_age_band_visits,
+    protocol_usage_by_provider, top_protocols_by_subdivision, em_level_distribution, pcp_assignment_episodes,
+    visit_cycle_times, vital_signs_parse, payer_mix_by_fiscal_year, cancellation_reasons_monthly,
+    provider_overbooking, visit_volume_forecast,
 )

@@ -98,32 +98,46 @@ def row_reason(malformed: Column | None = None) -> Column:
     return first if malformed is None else F.coalesce(malformed, first)
 
 
+def row_hash(*columns: str) -> Column:
+    """64-bit hash of a row in which a null counts by its place."""
+    nulls = reduce(lambda a, b: a.bitwiseOR(b), [F.shiftleft(F.col(c).isNull().cast("long"), i) for i, c in enumerate(columns)])
+    return F.xxhash64(nulls, *columns)
+
+
+def file_contents(drops: DataFrame) -> DataFrame:
+    """(source_file, n_rows, checksum) per daily file: its rows, whatever their order, decide the checksum."""
+    found = drops.select(SOURCE_FILE, row_hash(*APPOINTMENT_FILE_COLUMNS).alias("h"))
+    return found.groupBy(SOURCE_FILE).agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"), F.xxhash64(F.sum(F.shiftright("h", 32)), F.bit_xor("h")).alias("checksum"))
+
+
 @dataclass
 class Validated:
     accepted: DataFrame   # source_file, csn, row (struct of the 51 columns): one per file and csn
     rejected: DataFrame   # the rejected input rows, whole, with source_file and reason
-    groups: DataFrame     # lowest and highest row per (file, csn), the input of both
+    repeated: DataFrame   # file and csn of several rows, and whether these are the same; input of both
 
 
 def validate(drops: DataFrame, keep: list[str] | None = None) -> Validated:
     """Split staged file rows into accepted (one per file and csn) and rejected rows with a reason.
 
-    A csn is accepted in a file when its lowest and highest row there are the same, so
-    all its rows are exact repeats. Both combine map-side: no task ever holds a key's rows.
-    Whole rows are compared, but the accepted rows carry only the ``keep`` columns
-    (all 51 by default) onward. Rows that the reader found malformed carry its
-    reason in a column reject_reason.
+    Whole rows are compared by two hashes, which combine map-side; only the few rows that
+    share a file and csn are moved and reduced to one. The accepted rows carry the ``keep``
+    columns (all 51 by default). Rows that the reader found malformed carry its reason in a
+    column reject_reason.
     """
     kept = [c for c in APPOINTMENT_FILE_COLUMNS if keep is None or c in keep or c == "csn"]
     tagged = drops.withColumn("reason", row_reason(F.col("reject_reason") if "reject_reason" in drops.columns else None))
     ok = tagged.filter(F.col("reason").isNull())
-    row = F.struct(*APPOINTMENT_FILE_COLUMNS)
-    groups = ok.groupBy(SOURCE_FILE, "csn").agg(F.min(row).alias("low"), F.max(row).alias("high"))
-    same = F.col("low").eqNullSafe(F.col("high"))
-    accepted = groups.filter(same).select(SOURCE_FILE, "csn", F.struct(*[F.col(f"low.{c}") for c in kept]).alias("row"))
-    conflicting = ok.join(groups.filter(~same).select(SOURCE_FILE, "csn"), [SOURCE_FILE, "csn"], "left_semi")
-    rejected = tagged.filter(F.col("reason").isNotNull()).unionByName(conflicting.withColumn("reason", F.lit(CONFLICTING_DUPLICATE)))
-    return Validated(accepted, rejected, groups)
+    key = [SOURCE_FILE, "csn"]
+    hashed = ok.select(*key, row_hash(*APPOINTMENT_FILE_COLUMNS).alias("h"), row_hash(*APPOINTMENT_FILE_COLUMNS[::-1]).alias("g"))
+    same = (F.min("h") == F.max("h")) & (F.min("g") == F.max("g"))
+    repeated = hashed.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), same.alias("same")).filter("n > 1").select(*key, "same")
+    row = F.struct(*kept).alias("row")
+    single = ok.join(repeated, key, "left_anti").select(*key, row)
+    copies = ok.join(repeated.filter("same"), key, "left_semi").select(*key, row).dropDuplicates(key)
+    conflicting = ok.join(repeated.filter("not same"), key, "left_semi").withColumn("reason", F.lit(CONFLICTING_DUPLICATE))
+    return Validated(single.unionByName(copies), tagged.filter(F.col("reason").isNotNull()).unionByName(conflicting), repeated)
 
 
 def rejection_summary(rejected: DataFrame) -> DataFrame:

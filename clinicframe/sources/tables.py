@@ -36,10 +36,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 class Warehouse:
     """Lazy accessor for the warehouse tables under one folder."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, **tables: DataFrame):
-        """``tables`` take the place of those in the folder."""
+    def __init__(self, spark: SparkSession, base_dir: str, ingested=None, **tables: DataFrame):
+        """``tables`` take the place of those in the folder; ``ingested`` holds appointment tables that are up to date."""
         self.spark = spark
         self.base_dir = base_dir
+        self.ingested = ingested
         self.__dict__.update(tables)
 
     def __getattr__(self, name: str) -> DataFrame:

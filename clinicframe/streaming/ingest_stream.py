@@ -1,12 +1,9 @@
 """Daily appointment files applied as a stream, with restart.
 
-Files arriving in an inbox are read by Structured Streaming's file source with
-the declared schema. Each micro-batch is handed to the committed appointment
-store, which validates, applies (in name order within the batch), cleans and
-logs the batch's files as one atomic commit. Progress lives in two places that
-agree: the stream checkpoint (which files were offered) and the store's commit
-markers (which files were applied). If a batch is replayed after a failure
-between the two, the store skips files it has already committed, so no file is
+Files arriving in an inbox are read by Structured Streaming's file source with the declared
+schema. Each micro-batch is loaded into the appointment tables, which validate, apply (in name
+order), clean and log its files. The stream's checkpoint keeps which files were offered. If a
+batch is repeated after a failure, its load replaces what it wrote before, so no file is
 applied or logged twice and none is skipped.
 """
 
@@ -16,41 +13,40 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicframe.operators.store import AppointmentStore
+from clinicframe.operators.appointment_tables import AppointmentTables
 from clinicframe.schemas import SOURCE_FILE
 from clinicframe.sources.delimited import stream_appointment_files
 
 
-def apply_batch(store: AppointmentStore):
-    """foreachBatch handler: commit the batch's files; the batch is kept for the commit's several writes."""
+def apply_batch(tables: AppointmentTables):
+    """foreachBatch handler: load the batch's files; the batch is kept for the load's several writes."""
     def _apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             files = sorted(r[0] for r in rows.select(SOURCE_FILE).distinct().collect())
-            if files:
-                store.commit(rows, files)
+            tables.load(rows, files)
         finally:
             rows.unpersist()
     return _apply
 
 
-def run_ingest_stream(spark: SparkSession, inbox: str, store_root: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> AppointmentStore:
+def run_ingest_stream(spark: SparkSession, inbox: str, root: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> AppointmentTables:
     """Apply every file that has arrived in ``inbox`` and not been applied yet, then stop.
 
     Runs with an available-now trigger, so a scheduled daily run processes what
     arrived and exits; calling it again later resumes from the checkpoint.
     """
-    store = AppointmentStore(spark, store_root)
+    tables = AppointmentTables(spark, root)
     rows = stream_appointment_files(spark, inbox, max_files_per_trigger)
     query = (
-        rows.writeStream.foreachBatch(apply_batch(store))
+        rows.writeStream.foreachBatch(apply_batch(tables))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return store
+    return tables
 
 
 def _status_label():

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from clinicframe import jobs
-from clinicframe.operators.store import AppointmentStore, ingest_files
+from clinicframe.operators.appointment_tables import AppointmentTables, load_new_files
 from clinicframe.plans.feed_history import provider_overbooking
 from clinicframe.plans.order_outcomes import referral_completion
 from clinicframe.schemas import APPOINTMENT_FILE_COLUMNS
@@ -24,12 +24,29 @@ def test_files_in_any_order_give_the_same_table(spark, odd):
     drops = read_table(spark, odd, "appointment_drops")
     files = sorted(r[0] for r in drops.select("source_file").distinct().collect())
     third = len(files) // 3
-    late = AppointmentStore(spark, new_work_dir(spark, "late"))
+    late = AppointmentTables(spark, new_work_dir(spark, "late"))
     for part in (files[2 * third:], files[:third], files[third:2 * third]):
-        late.commit(drops, part)
-        late.compact()
-    plain = ingest_files(AppointmentStore(spark, new_work_dir(spark, "plain")), drops)
+        late.load(drops, part)
+    plain = load_new_files(AppointmentTables(spark, new_work_dir(spark, "plain")), drops)
     assert rows(late.table()) == rows(plain.table()) and rows(late.log()) == rows(plain.log())
+    assert rows(late.changes()) == rows(plain.changes())
+
+
+def test_changed_and_withdrawn_files_leave_no_trace(spark, odd):
+    drops = read_table(spark, odd, "appointment_drops")
+    files = sorted(r[0] for r in drops.select("source_file").distinct().collect())[::12]
+    drops = drops.filter(F.col("source_file").isin(files))
+    some = F.col("source_file").isin(files[1::3])
+    tables = load_new_files(AppointmentTables(spark, new_work_dir(spark, "changed")), drops.filter(~some | (F.xxhash64("csn") % 2 == 0)))
+    whole = load_new_files(AppointmentTables(spark, new_work_dir(spark, "whole")), drops)
+    load_new_files(tables, drops)  # every third file now holds more rows than before
+    for name in ("table", "log", "changes", "quarantine"):
+        assert rows(getattr(tables, name)()) == rows(getattr(whole, name)())
+    tables.withdraw(files[1::3])
+    others = load_new_files(AppointmentTables(spark, new_work_dir(spark, "others")), drops.filter(~some))
+    assert tables.applied_files() == others.applied_files()
+    for name in ("table", "log", "changes", "quarantine"):
+        assert rows(getattr(tables, name)()) == rows(getattr(others, name)())
 
 
 def test_malformed_lines_are_rejected_whole(spark):

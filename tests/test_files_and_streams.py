@@ -10,7 +10,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from clinicframe.operators import ingest
-from clinicframe.operators.store import AppointmentStore, ingest_files
+from clinicframe.plans import kpi
+from clinicframe.operators.appointment_tables import AppointmentTables, load_new_files
 from clinicframe.schemas import APPOINTMENT_FILE_COLUMNS, SOURCE_FILE
 from clinicframe.session import new_work_dir
 from clinicframe.sources.delimited import read_appointment_files, write_daily_files
@@ -61,20 +62,19 @@ def test_ingest_stream_with_restart_equals_batch(spark):
     now = int(time.time() * 1000)
     write_daily_files(drops.filter(F.col(SOURCE_FILE).isin(files[:200])), f"{work}/inbox", first_mtime_ms=now)
     run_ingest_stream(spark, f"{work}/inbox", f"{work}/store", f"{work}/ck", max_files_per_trigger=100)
-    first_commits = AppointmentStore(spark, f"{work}/store").latest()
-    assert first_commits == 2
+    assert AppointmentTables(spark, f"{work}/store").applied_files() == files[:200]
     write_daily_files(drops.filter(F.col(SOURCE_FILE).isin(files[200:])), f"{work}/inbox",
                       first_mtime_ms=now + 10_000_000)
     store = run_ingest_stream(spark, f"{work}/inbox", f"{work}/store", f"{work}/ck")
     assert store.applied_files() == files
-    batch = ingest_files(AppointmentStore(spark, new_work_dir(spark, "batch")), drops)
+    batch = load_new_files(AppointmentTables(spark, new_work_dir(spark, "batch")), drops)
     assert Counter(map(tuple, store.table().collect())) == Counter(map(tuple, batch.table().collect()))
     key = lambda r: r.file_name
     assert sorted(store.log().collect(), key=key) == sorted(batch.log().collect(), key=key)
     # a third run with nothing new applies nothing
-    n = store.latest()
+    applied = sorted(store.files().collect())
     run_ingest_stream(spark, f"{work}/inbox", f"{work}/store", f"{work}/ck")
-    assert store.latest() == n
+    assert sorted(store.files().collect()) == applied
 
 
 def test_drop_status_stream_counts_each_file_once(spark):
@@ -124,9 +124,13 @@ def test_daily_refresh_twice_over_one_folder(spark):
     from clinicframe import jobs
     out = new_work_dir(spark, "refresh")
     first = jobs.refresh_clinic_reports(spark, scale_dir("sf0.001"), out).collect()
-    store = AppointmentStore(spark, f"{out}/appointment-store")
-    n = store.latest()
+    store = AppointmentTables(spark, f"{out}/appointment-tables")
+    applied = sorted(store.files().collect())
     second = jobs.refresh_clinic_reports(spark, scale_dir("sf0.001"), out).collect()
-    assert store.latest() == n
+    assert sorted(store.files().collect()) == applied
     assert sorted((r.report, r.n_rows) for r in first) == sorted((r.report, r.n_rows) for r in second)
     assert {r.path for r in first}.isdisjoint({r.path for r in second})
+    written = {r.report: spark.read.parquet(r.path) for r in second}
+    same = lambda a, b: Counter(map(str, a.collect())) == Counter(map(str, b.collect()))
+    assert same(written["appointment_load_log"], store.log())
+    assert same(written["kpi_history"], kpi.kpi_history(written["reporting_appointments"]))

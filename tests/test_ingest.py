@@ -11,7 +11,7 @@ import pytest
 
 from clinicframe import jobs
 from clinicframe.operators import ingest
-from clinicframe.operators.store import AppointmentStore, ingest_files
+from clinicframe.operators.appointment_tables import AppointmentTables, load_new_files
 from clinicframe.schemas import APPOINTMENT_FILE_COLUMNS, APPOINTMENT_TEXT_COLUMNS, FLOAT_SUFFIX_COLUMNS
 from clinicframe.session import new_work_dir
 from clinicframe.sources.tables import read_table
@@ -93,19 +93,17 @@ def test_replay_equals_file_by_file(spark, scale):
 def test_resume_after_stop_matches_one_pass(spark, scale):
     base = scale_dir(scale)
     drops = read_table(spark, base, "appointment_drops")
-    one = AppointmentStore(spark, new_work_dir(spark, "one-pass"))
-    ingest_files(one, drops)
-    resumed = AppointmentStore(spark, new_work_dir(spark, "resumed"))
-    ingest_files(resumed, drops, files_per_commit=150, max_commits=2)
-    assert resumed.latest() == 2
+    one = AppointmentTables(spark, new_work_dir(spark, "one-pass"))
+    load_new_files(one, drops)
+    resumed = AppointmentTables(spark, new_work_dir(spark, "resumed"))
+    load_new_files(resumed, drops, files_per_load=150, max_loads=2)
     first_part = resumed.applied_files()
-    ingest_files(resumed, drops, files_per_commit=150)
+    assert len(first_part) == min(300, len(one.applied_files()))
+    load_new_files(resumed, drops, files_per_load=150)
     assert resumed.applied_files() == one.applied_files()
-    assert set(first_part) < set(resumed.applied_files())
-    # committing the same files again changes nothing
-    n = resumed.latest()
-    resumed.commit(drops, first_part)
-    assert resumed.latest() == n
+    assert set(first_part) <= set(resumed.applied_files())
+    # loading the same files again, as after a stop halfway, changes nothing
+    resumed.load(drops, first_part)
     assert Counter(map(tuple, resumed.table().collect())) == Counter(map(tuple, one.table().collect()))
     assert sorted(map(tuple, resumed.log().collect()), key=str) == sorted(map(tuple, one.log().collect()), key=str)
     changes = resumed.changes()
@@ -128,13 +126,13 @@ def test_rejections_are_quarantined_with_reason(spark):
 def test_resending_files_changes_nothing_but_logs_updates(spark):
     base = scale_dir("sf0.001")
     drops = read_table(spark, base, "appointment_drops")
-    store = AppointmentStore(spark, new_work_dir(spark, "resend"))
-    ingest_files(store, drops)
+    store = AppointmentTables(spark, new_work_dir(spark, "resend"))
+    load_new_files(store, drops)
     before = Counter(map(tuple, store.table().collect()))
     # the same rows again, as if re-sent in later daily files (names are made up for the test)
     from pyspark.sql import functions as F
     resent = drops.withColumn("source_file", F.regexp_replace("source_file", "appt_feed_20", "appt_feed_30"))
-    ingest_files(store, resent)
+    load_new_files(store, resent)
     assert Counter(map(tuple, store.table().collect())) == before
     log = [r for r in store.log().collect() if r.file_name.startswith("appt_feed_30")]
     assert log and all(r.rows_inserted is None for r in log)

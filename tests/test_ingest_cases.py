@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from clinicframe.operators.store import AppointmentStore, ingest_files
+from clinicframe.operators.appointment_tables import AppointmentTables, load_new_files
 from clinicframe.schemas import APPOINTMENT_FILE_COLUMNS
 from clinicframe.session import new_work_dir
 from clinicframe.sources.delimited import read_appointment_files
@@ -35,8 +35,8 @@ def ingest(spark, files: dict[str, list[str]]):
     local = work.replace("file:", "")
     for name, lines in files.items():
         write_file(f"{local}/inbox", name, lines)
-    store = AppointmentStore(spark, f"{work}/store")
-    ingest_files(store, read_appointment_files(spark, f"{work}/inbox"), files_per_commit=1)
+    store = AppointmentTables(spark, f"{work}/store")
+    load_new_files(store, read_appointment_files(spark, f"{work}/inbox"), files_per_load=1)
     return store
 
 
