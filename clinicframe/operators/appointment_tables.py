@@ -17,6 +17,9 @@ from the rows. One load runs at a time.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +44,12 @@ class AppointmentTables:
         self.spark, self.root, self.parts = spark, root.rstrip("/"), parts
 
     # -- reading ---------------------------------------------------------------
-    def _read(self, name: str) -> DataFrame:
+    def _read(self, name: str, files: list[str] | None = None) -> DataFrame:
+        """A table, or only its partitions of ``files``, which must be there; the other folders are then not listed."""
+        folder = f"{self.root}/{name}"
+        paths = [folder] if files is None else [f"{folder}/{SOURCE_FILE}={_folder_name(f)}" for f in files]
         try:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/{name}")
+            return self.spark.read.schema(SCHEMAS[name]).option("basePath", folder).parquet(*paths)
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -57,8 +63,12 @@ class AppointmentTables:
         """Every accepted row as it came: source_file, csn and row, a struct of the file's columns."""
         return self._rows().select(SOURCE_FILE, "csn", F.struct(*APPOINTMENT_FILE_COLUMNS).alias("row"))
 
-    def _rows(self) -> DataFrame:
-        return self._read("rows").filter("csn is not null and reason is null").drop("reason", "line")
+    def _rows(self, files: list[str] | None = None) -> DataFrame:
+        return self._read("rows", files).filter("csn is not null and reason is null").drop("reason", "line")
+
+    def _files_with_rows(self) -> set[str]:
+        """Files that have a partition, from the folders' names alone."""
+        return {unquote(unquote(p.rsplit(f"/{SOURCE_FILE}=")[-1].split("/")[0])) for p in self._read("rows").inputFiles()}
 
     def files(self) -> DataFrame:
         """Each applied file with its number of rows, their checksum, inserted and updated rows, and when it was applied."""
@@ -87,7 +97,9 @@ class AppointmentTables:
         rows, tasks = rows.unionByName(empty, allowMissingColumns=True), self.spark.sparkContext.defaultParallelism
         if len(keys) >= tasks:  # each task writes whole partitions; of fewer partitions every task writes a share
             rows = rows.repartition(tasks, by)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(f"{self.root}/{name}")
+        # tasks move their own files into the staging folder, from which whole partitions are put in place at the end
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
+            "mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy(by).parquet(f"{self.root}/{name}")
 
     def load(self, drops: DataFrame, files: list[str]) -> None:
         """Apply these files, all rows of ``drops`` with their names, in the place that their names give them.
@@ -96,7 +108,7 @@ class AppointmentTables:
         """
         if not files:
             return
-        before = {r[0] for r in self._read("rows").select(SOURCE_FILE).distinct().collect()}
+        before = self._files_with_rows()
         rows = drops.filter(F.col(SOURCE_FILE).isin(files))
         v = ingest.validate(rows)
         v.repeated.persist()
@@ -106,30 +118,28 @@ class AppointmentTables:
             self._replace("rows", rejected.unionByName(v.accepted.select("row.*", SOURCE_FILE), allowMissingColumns=True), files)
         finally:
             v.repeated.unpersist()
-        self._merge(files, before)
-        self._append_log(rows, files, every=bool(before) and min(files) <= max(before))
+        self._append_log(rows, files, self._merge(files, before))
 
     def withdraw(self, files: list[str]) -> None:
         """Undo these files: the tables become those of a load of all others."""
         self.load(self._rows().limit(0), files)
 
-    def _append_log(self, rows: DataFrame, files: list[str], every: bool) -> None:
-        """Log these files, and with ``every`` also all others whose counts they changed."""
+    def _append_log(self, rows: DataFrame, files: list[str], counts: list[tuple]) -> None:
+        """Log these files, and all others whose counts of inserted and updated rows are new."""
         known = self.files().drop("applied_at")
         held = ingest.file_contents(rows).unionByName(known.filter(~F.col(SOURCE_FILE).isin(files)).select(SOURCE_FILE, "n_rows", "checksum"))
-        changes = self._read("changes")
-        changes = changes if every else changes.filter(F.col(SOURCE_FILE).isin(files))
-        counts = changes.groupBy(SOURCE_FILE).agg(*[
-            F.nullif(F.count_if(F.col("action") == action), F.lit(0)).cast("long").alias(name)
-            for action, name in (("INSERT", "rows_inserted"), ("UPDATE", "rows_updated"))])
-        found = counts.join(held, SOURCE_FILE, "left").select(*known.columns)
+        counted = self.spark.createDataFrame(counts, f"{SOURCE_FILE} string, rows_inserted long, rows_updated long")
+        found = F.broadcast(counted).join(held, SOURCE_FILE, "left").select(*known.columns)
         changed = found.filter(F.col(SOURCE_FILE).isin(files)).unionByName(found.filter(~F.col(SOURCE_FILE).isin(files)).exceptAll(known))
         changed.withColumn("applied_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
-    def _merge(self, files: list[str], before: set[str]) -> None:
-        """Bring changes and table up to date with the rows of ``files``; ``before`` are all files that had rows."""
+    def _merge(self, files: list[str], before: set[str]) -> list[tuple]:
+        """Bring changes and table up to date with the rows of ``files``; ``before`` are all files that had rows.
+
+        Returns (file, inserted, updated) for each file whose changes were written, null where there are none.
+        """
         replaced = sorted(before & set(files))
-        brought = self._rows().filter(F.col(SOURCE_FILE).isin(files))
+        brought = self._rows(files)
         held = self._read("table").filter("csn is not null").drop("part")
         touched = set(files)
         if before and self._read("table").select("part").distinct().count() < self.parts:
@@ -145,10 +155,16 @@ class AppointmentTables:
         if before and min(files) <= max(before):  # rows of other files may have become the first of their encounter, or no longer be it
             moved = held.select("csn", F.col("first_file").alias("was")).join(first, "csn", "full").filter("not (was <=> first_file)")
             touched |= {r[0] for r in moved.select(F.explode(F.array("was", "first_file"))).dropna().distinct().collect()}
-        changes = self._rows().filter(F.col(SOURCE_FILE).isin(list(touched))).select(SOURCE_FILE, F.col("csn").alias("src_csn")).join(
+        told = brought if touched == set(files) else self._rows().filter(F.col(SOURCE_FILE).isin(list(touched)))
+        changes = told.select(SOURCE_FILE, F.col("csn").alias("src_csn")).join(
             first.withColumnRenamed("csn", "src_csn"), "src_csn").select(
-            F.when(F.col("first_file") == F.col(SOURCE_FILE), "INSERT").otherwise("UPDATE").alias("action"), "src_csn", SOURCE_FILE)
-        self._replace("changes", changes, sorted(touched))
+            F.when(F.col("first_file") == F.col(SOURCE_FILE), "INSERT").otherwise("UPDATE").alias("action"), "src_csn", SOURCE_FILE).persist()
+        try:
+            self._replace("changes", changes, sorted(touched))
+            counts = {r[0]: r for r in changes.groupBy(SOURCE_FILE).agg(*[
+                F.nullif(F.count_if(F.col("action") == action), F.lit(0)) for action in ("INSERT", "UPDATE")]).collect()}
+        finally:
+            changes.unpersist()
 
         last = F.max_by(F.struct(*APPOINTMENT_FILE_COLUMNS, "last_file", "times_cleaned"), "last_file").alias("last")
         part = F.pmod(F.xxhash64("csn"), F.lit(self.parts)).cast("int").alias("part")
@@ -159,6 +175,12 @@ class AppointmentTables:
         rows = ingest.clean_columns(rows.withColumn("__times", F.greatest(F.col("due") - F.col("times_cleaned"), F.lit(0))), F.col("__times"))
         rows = rows.select(*APPOINTMENT_FILE_COLUMNS, "first_file", "last_file", F.greatest("due", "times_cleaned").alias("times_cleaned"), "part")
         self._replace("table", rows, list(range(self.parts)), by="part")
+        return [tuple(counts.get(f, (f, None, None))) for f in sorted(touched)]
+
+
+def _folder_name(value: str) -> str:
+    """A partition's value as Spark writes it in the name of its folder."""
+    return re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value)
 
 
 def _kept(keep: list[str] | None) -> list[str]:

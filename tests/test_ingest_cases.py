@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from clinicframe.operators.appointment_tables import AppointmentTables, load_new_files
 from clinicframe.schemas import APPOINTMENT_FILE_COLUMNS
 from clinicframe.session import new_work_dir
@@ -81,3 +83,18 @@ def test_id_cleaning_and_literal_quotes(spark):
     assert (rows["1"].payor_id, rows["1"].benefit_plan_id) == ("123", "105")
     assert rows["2"].payor_id is None and rows["2"].cancel_reason is None
     assert rows["2"].cancel_reason_cmt == '"will call back' and rows["2"].height == "5' 7\""
+
+
+def test_file_names_with_special_characters(spark):
+    work = new_work_dir(spark, "names")
+    write_file(f"{work}/inbox".replace("file:", ""), "a.txt", [line("1"), line("2")])
+    store = AppointmentTables(spark, f"{work}/store")
+    names = ["1 July: 50% {é}=[x]?.txt", "2 July %20+.txt"]
+    for pulse, loads in (("60", names), ("61", names[:1])):  # the first file comes again, with other rows
+        drops = read_appointment_files(spark, f"{work}/inbox").withColumn("pulse", F.lit(pulse))
+        for name in loads:
+            store.load(drops.withColumn("source_file", F.lit(name)), [name])
+    assert store.applied_files() == names
+    assert {(r.csn, r.pulse) for r in store.table().collect()} == {("1", "60"), ("2", "60")}
+    assert {(r.source_file, r.row.pulse) for r in store.accepted().collect()} == {(names[0], "61"), (names[1], "60")}
+    assert {(r.file_name, r.rows_inserted, r.rows_updated) for r in store.log().collect()} == {(names[0], 2, None), (names[1], None, 2)}
