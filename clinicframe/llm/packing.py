@@ -1,6 +1,7 @@
 """Packing tokenised documents into sequences of fixed size by best fit.
 
-A document's tokens end with an end-of-text id. Only documents longer than a sequence are
+A document's tokens end with an end-of-text id. A special token's name within a text becomes
+that token, as the tokenizer reads it by default. Only documents longer than a sequence are
 cut. Tasks tokenise documents and keep one small row per piece; pieces are then dealt in
 even shares to packing tasks, which place each piece, longest first, into the open
 sequence that it fills best. The number of open sequences is fixed. Free space is kept in
@@ -39,7 +40,6 @@ class UnitTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         self.remembered = remembered
 

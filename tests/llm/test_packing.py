@@ -15,7 +15,6 @@ from clinicframe.sources.tables import read_table
 
 PATH = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
 PLAIN = Tokenizer.from_file(PATH)
-PLAIN.encode_special_tokens = True
 
 
 def ids_of(text):
@@ -29,6 +28,11 @@ def test_units_give_the_ids_of_the_whole_text(parts):
     assert list(struct.unpack(f"<{len(PLAIN.encode(text, add_special_tokens=False).ids)}I", next(tokenizer(PATH).encode([text])))) == PLAIN.encode(text, add_special_tokens=False).ids
 
 
+def test_the_name_of_a_special_token_is_that_token():
+    text = "a <|endoftext|> b"
+    assert list(struct.unpack("<4I", next(tokenizer(PATH).encode([text])))) == PLAIN.encode(text, add_special_tokens=False).ids
+
+
 def test_cuts_only_long_documents():
     assert cut(2048, 2048) == [(0, 2048)] and cut(2049, 2048) == [(0, 1), (1, 2048)] and cut(4096, 2048) == [(0, 2048), (2048, 2048)]
 
