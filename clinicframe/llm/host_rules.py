@@ -84,22 +84,35 @@ def host_failure_rates(judged: DataFrame) -> DataFrame:
     return hosts.withColumn("failure_rate", (F.col("n_failed") + F.lit(weight * mean)) / (F.col("n_docs") + F.lit(weight)))
 
 
-def judge(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_failure_rate: float = 0.05) -> DataFrame:
-    """All columns of docs, then struct quality_rules with the measures, base_failed, host_failure_rate and kept.
-
-    Null text has no words and fails. Rows without a host form one host. Repeated rows
-    are judged alike, each on its own. An empty table gives an empty result.
-    """
+def _verdicts(docs: DataFrame, text_col: str, host_col: str, max_failure_rate: float) -> DataFrame:
+    """(doc, quality_rules): each whole row of docs and what judge says about it."""
     judged = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(host_col).alias("host"),
                          measures(text_col).alias("m"))
     judged = judged.select("*", hard_failure().alias("hard"), soft_failure().alias("soft"))
     rates = host_failure_rates(judged).select(F.col("host").alias("rated"), "failure_rate")
     kept = ~F.col("hard") & ~(F.col("soft") & (F.col("failure_rate") > max_failure_rate))
     return judged.join(rates, F.col("host").eqNullSafe(F.col("rated")), "left").select(
-        "doc.*", F.struct("m.*", F.col("hard").alias("base_failed"), F.col("failure_rate").alias("host_failure_rate"),
+        "doc", F.struct("m.*", F.col("hard").alias("base_failed"), F.col("failure_rate").alias("host_failure_rate"),
                           kept.alias("kept")).alias("quality_rules"))
 
 
+def judge(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_failure_rate: float = 0.05) -> DataFrame:
+    """All columns of docs, then struct quality_rules with the measures, base_failed, host_failure_rate and kept.
+
+    Null text has no words and fails. Rows without a host form one host. Repeated rows
+    are judged alike, each on its own. An empty table gives an empty result. A column that
+    is already named quality_rules is replaced.
+    """
+    columns = [F.col(f"doc.`{c}`") for c in docs.columns if c != "quality_rules"]
+    return _verdicts(docs, text_col, host_col, max_failure_rate).select(*columns, "quality_rules")
+
+
+def passing(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_failure_rate: float = 0.05) -> DataFrame:
+    """The rows of docs that judge keeps, with all their columns and no other."""
+    found = _verdicts(docs, text_col, host_col, max_failure_rate).filter("quality_rules.kept")
+    return found.select(*[F.col(f"doc.`{c}`") for c in docs.columns])
+
+
 def document_rule_verdicts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Every document's measures, whether it breaks a hard rule, its host's failure rate and whether it stays."""
     docs = read_table(spark, warehouse_dir, "documents").select("doc_id", "text", "source")

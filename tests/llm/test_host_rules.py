@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from clinicframe.llm.host_rules import judge, measure, repeated_words
+from clinicframe.llm.host_rules import judge, measure, passing, repeated_words
 
 
 def covered(w):
@@ -37,3 +37,11 @@ def test_odd_rows(odd_docs, no_docs):
     assert found.count() == odd_docs.count() and found.columns == [*odd_docs.columns, "quality_rules"]
     assert found.filter("text is null and quality_rules.base_failed and not quality_rules.kept").count() == 2
     assert judge(no_docs).count() == 0
+
+
+def test_a_column_named_like_the_verdict(spark):
+    said = " ".join(f"word{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, said, "s", "mine"), (2, "short", "s", "mine")], "doc_id long, text string, source string, quality_rules string")
+    left = passing(docs)
+    assert left.columns == docs.columns and [tuple(r) for r in left.collect()] == [(1, said, "s", "mine")]
+    assert judge(docs).columns == docs.columns and judge(docs).filter("quality_rules.kept").count() == 1
