@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clinicframe.llm.exact_dedup import without_duplicates
-from clinicframe.llm.host_rules import judge
+from clinicframe.llm.host_rules import passing
 from clinicframe.llm.language import in_known_language
 from clinicframe.llm.packing import packed_documents
 from clinicframe.llm.simhash import without_near_duplicates
@@ -19,7 +19,7 @@ from clinicframe.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their host."""
-    return judge(docs).filter("quality_rules.kept").select(*docs.columns)
+    return passing(docs)
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
