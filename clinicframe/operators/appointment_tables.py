@@ -21,7 +21,7 @@ import re
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicframe.functions.dates import file_date
@@ -36,6 +36,9 @@ SCHEMAS = {
     "log": f"{SOURCE_FILE} string, n_rows long, checksum long, rows_inserted long, rows_updated long, applied_at timestamp",
 }
 
+ROWS_PER_TASK = 250_000  # few enough to be sorted in memory
+ROWS_PER_SHARE = 50_000  # rows of one file that stay together
+
 
 class AppointmentTables:
     """``parts`` is the number of partitions of the appointment table; it must stay the same for one root."""
@@ -90,50 +93,60 @@ class AppointmentTables:
         return sorted(r[0] for r in self.files().select(SOURCE_FILE).collect())
 
     # -- writing ---------------------------------------------------------------
-    def _replace(self, name: str, rows: DataFrame, keys: list, by: str = SOURCE_FILE) -> None:
-        """Replace the partitions ``keys`` of a table by rows."""
-        key_type = rows.schema[by].dataType.simpleString()
-        empty = self.spark.createDataFrame([(k,) for k in keys], f"{by} {key_type}")
-        rows, tasks = rows.unionByName(empty, allowMissingColumns=True), self.spark.sparkContext.defaultParallelism
-        if len(keys) >= tasks:  # each task writes whole partitions; of fewer partitions every task writes a share
-            rows = rows.repartition(tasks, by)
+    def _write(self, name: str, rows: DataFrame, by: str) -> None:
+        """Replace the partitions of a table that occur in rows."""
         # tasks move their own files into the staging folder, from which whole partitions are put in place at the end
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option(
             "mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy(by).parquet(f"{self.root}/{name}")
 
-    def load(self, drops: DataFrame, files: list[str]) -> None:
+    def _tasks(self, n_rows: int) -> int:
+        return max(self.spark.sparkContext.defaultParallelism, -(-n_rows // ROWS_PER_TASK))
+
+    def load(self, drops: DataFrame, files: list[str], contents: list[tuple] | None = None) -> None:
         """Apply these files, all rows of ``drops`` with their names, in the place that their names give them.
 
         A file applied before is replaced; encounters that it changed return to what the other files say.
+        ``contents`` are the files' rows of :func:`ingest.file_contents`, where these are known.
         """
         if not files:
             return
         before = self._files_with_rows()
         rows = drops.filter(F.col(SOURCE_FILE).isin(files))
-        v = ingest.validate(rows)
-        v.repeated.persist()
-        try:
-            line = [F.col("line")] if "line" in drops.columns else []
-            rejected = v.rejected.select(*APPOINTMENT_FILE_COLUMNS, "reason", *line, SOURCE_FILE)
-            self._replace("rows", rejected.unionByName(v.accepted.select("row.*", SOURCE_FILE), allowMissingColumns=True), files)
-        finally:
-            v.repeated.unpersist()
-        self._append_log(rows, files, self._merge(files, before))
+        if contents is None:
+            contents = [tuple(r) for r in ingest.file_contents(rows).collect()]
+        self._write("rows", self._judged(rows, files, {f: n for f, n, _ in contents}), SOURCE_FILE)
+        known = self.files().drop("applied_at")
+        other = [tuple(r) for r in known.collect() if r[0] not in set(files)]
+        n_rows = sum(r[1] for r in contents) + sum(r[1] for r in other)
+        self._append_log([*contents, *[r[:3] for r in other]], {*other}, self._merge(files, before, self._tasks(n_rows)))
+
+    def _judged(self, rows: DataFrame, files: list[str], sizes: dict[str, int]) -> DataFrame:
+        """Judged rows and one without values per file, each file dealt in shares of bounded size to all tasks in turn."""
+        tasks, dealt, shares = self._tasks(sum(sizes.values())), 0, []
+        for f in sorted(files):
+            n = 1 + sizes.get(f, 0) // ROWS_PER_SHARE
+            shares.append((f, dealt, n))
+            dealt += n
+        shares = F.broadcast(self.spark.createDataFrame(shares, f"{SOURCE_FILE} string, first long, shares long"))
+        apart = F.when(F.col("reason").isNull(), F.xxhash64("csn")).otherwise(F.col("hash"))
+        task = F.pmod(F.col("first") + F.pmod(apart, F.col("shares")), F.lit(tasks)).cast("int").alias("task")
+        kept = [*APPOINTMENT_FILE_COLUMNS, "reason", *[c for c in ("line",) if c in rows.columns], "hash", "hash2"]
+        placed = ingest.reasoned(ingest.hashed(rows).join(shares, SOURCE_FILE)).select(*kept, F.coalesce(SOURCE_FILE, F.lit("")).alias(SOURCE_FILE), task)
+        empty = shares.select(F.coalesce(SOURCE_FILE, F.lit("")).alias(SOURCE_FILE), F.pmod("first", F.lit(tasks)).cast("int").alias("task"))
+        return ingest.judged(placed.unionByName(empty, allowMissingColumns=True).repartitionById(tasks, "task"), "task").drop("task")
 
     def withdraw(self, files: list[str]) -> None:
         """Undo these files: the tables become those of a load of all others."""
         self.load(self._rows().limit(0), files)
 
-    def _append_log(self, rows: DataFrame, files: list[str], counts: list[tuple]) -> None:
-        """Log these files, and all others whose counts of inserted and updated rows are new."""
-        known = self.files().drop("applied_at")
-        held = ingest.file_contents(rows).unionByName(known.filter(~F.col(SOURCE_FILE).isin(files)).select(SOURCE_FILE, "n_rows", "checksum"))
-        counted = self.spark.createDataFrame(counts, f"{SOURCE_FILE} string, rows_inserted long, rows_updated long")
-        found = F.broadcast(counted).join(held, SOURCE_FILE, "left").select(*known.columns)
-        changed = found.filter(F.col(SOURCE_FILE).isin(files)).unionByName(found.filter(~F.col(SOURCE_FILE).isin(files)).exceptAll(known))
-        changed.withColumn("applied_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+    def _append_log(self, contents: list[tuple], known: set[tuple], counts: list[tuple]) -> None:
+        """Log the files of ``counts`` (file, inserted, updated), but not again what is ``known``."""
+        held = {f: (f, n, checksum) for f, n, checksum in contents}
+        found = [(*held.get(f, (f, None, None)), inserted, updated) for f, inserted, updated in counts]
+        logged = self.spark.createDataFrame([r for r in found if r not in known], SCHEMAS["log"].rsplit(",", 1)[0])
+        logged.withColumn("applied_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
-    def _merge(self, files: list[str], before: set[str]) -> list[tuple]:
+    def _merge(self, files: list[str], before: set[str], tasks: int) -> list[tuple]:
         """Bring changes and table up to date with the rows of ``files``; ``before`` are all files that had rows.
 
         Returns (file, inserted, updated) for each file whose changes were written, null where there are none.
@@ -160,21 +173,25 @@ class AppointmentTables:
             first.withColumnRenamed("csn", "src_csn"), "src_csn").select(
             F.when(F.col("first_file") == F.col(SOURCE_FILE), "INSERT").otherwise("UPDATE").alias("action"), "src_csn", SOURCE_FILE).persist()
         try:
-            self._replace("changes", changes, sorted(touched))
+            empty = self.spark.createDataFrame([(f,) for f in sorted(touched)], f"{SOURCE_FILE} string")
+            self._write("changes", changes.unionByName(empty, allowMissingColumns=True).repartition(tasks, SOURCE_FILE), SOURCE_FILE)
             counts = {r[0]: r for r in changes.groupBy(SOURCE_FILE).agg(*[
                 F.nullif(F.count_if(F.col("action") == action), F.lit(0)) for action in ("INSERT", "UPDATE")]).collect()}
         finally:
             changes.unpersist()
 
-        last = F.max_by(F.struct(*APPOINTMENT_FILE_COLUMNS, "last_file", "times_cleaned"), "last_file").alias("last")
-        part = F.pmod(F.xxhash64("csn"), F.lit(self.parts)).cast("int").alias("part")
-        merged = pool.withColumn("part", part).repartition(self.parts, "part").groupBy("part", "csn").agg(last, F.min("first_file").alias("first_file"))
+        slots = self.parts * -(-tasks // self.parts)  # each partition of the table is written by the same number of tasks
+        empty = self.spark.createDataFrame([(p,) for p in range(self.parts)], "slot int")
+        dealt = pool.withColumn("slot", F.pmod(F.xxhash64("csn"), F.lit(slots)).cast("int")).unionByName(empty, allowMissingColumns=True)
+        dealt = dealt.repartitionById(slots, "slot").withColumn("part", F.col("slot") % self.parts)
+        versions = Window.partitionBy("part", "slot", "csn").orderBy("last_file")
+        merged = dealt.withColumns({"first_file": F.min("first_file").over(versions), "later": F.lead("last_file").over(versions)}).filter("later is null")
         order = ingest.file_index(self.spark, sorted({*self.applied_files(), *files})).withColumnRenamed(SOURCE_FILE, "last_file")
         due = order.select("last_file", (F.lit(order.count() + 1) - F.col("idx")).alias("due"))
-        rows = merged.select("part", "first_file", "last.*").join(F.broadcast(due), "last_file", "left")
+        rows = merged.join(F.broadcast(due), "last_file", "left")
         rows = ingest.clean_columns(rows.withColumn("__times", F.greatest(F.col("due") - F.col("times_cleaned"), F.lit(0))), F.col("__times"))
         rows = rows.select(*APPOINTMENT_FILE_COLUMNS, "first_file", "last_file", F.greatest("due", "times_cleaned").alias("times_cleaned"), "part")
-        self._replace("table", rows, list(range(self.parts)), by="part")
+        self._write("table", rows, "part")
         return [tuple(counts.get(f, (f, None, None))) for f in sorted(touched)]
 
 
@@ -200,10 +217,11 @@ def load_new_files(tables: AppointmentTables, drops: DataFrame, files_per_load:
     Running again goes on with the first file not yet applied.
     """
     known = {tuple(r) for r in tables.files().select(SOURCE_FILE, "n_rows", "checksum").collect()}
-    held = {tuple(r) for r in ingest.file_contents(drops).select(SOURCE_FILE, "n_rows", "checksum").collect()}
-    pending = sorted(r[0] for r in held - known)
+    held = {tuple(r) for r in ingest.file_contents(drops).collect()}
+    pending = sorted(held - known)
     for i, start in enumerate(range(0, len(pending), files_per_load)):
         if i == max_loads:
             break
-        tables.load(drops, pending[start:start + files_per_load])
+        contents = pending[start:start + files_per_load]
+        tables.load(drops, [r[0] for r in contents], contents)
     return tables

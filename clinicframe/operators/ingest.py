@@ -87,9 +87,9 @@ def clean_text(df: DataFrame) -> DataFrame:
 
 def too_long(max_length: int = config.MAX_TEXT_LENGTH, wide=None) -> Column:
     wide = config.WIDE_TEXT_COLUMNS if wide is None else wide
-    checks = [F.coalesce(F.length(c) > F.lit(wide.get(c, max_length)), F.lit(False))
-              for c in APPOINTMENT_TEXT_COLUMNS]
-    return reduce(lambda a, b: a | b, checks)
+    longest = F.greatest(*[F.length(c) for c in APPOINTMENT_TEXT_COLUMNS if c not in wide])
+    return reduce(lambda a, b: a | b, [F.coalesce(n > F.lit(most), F.lit(False)) for n, most in [
+        (longest, max_length), *[(F.length(c), most) for c, most in wide.items()]]])
 
 
 def row_reason(malformed: Column | None = None) -> Column:
@@ -101,7 +101,7 @@ def row_reason(malformed: Column | None = None) -> Column:
 def row_hash(*columns: str) -> Column:
     """64-bit hash of a row in which a null counts by its place."""
     nulls = reduce(lambda a, b: a.bitwiseOR(b), [F.shiftleft(F.col(c).isNull().cast("long"), i) for i, c in enumerate(columns)])
-    return F.xxhash64(nulls, *columns)
+    return F.xxhash64(nulls, F.struct(*columns))
 
 
 def file_contents(drops: DataFrame) -> DataFrame:
@@ -115,29 +115,44 @@ def file_contents(drops: DataFrame) -> DataFrame:
 class Validated:
     accepted: DataFrame   # source_file, csn, row (struct of the 51 columns): one per file and csn
     rejected: DataFrame   # the rejected input rows, whole, with source_file and reason
-    repeated: DataFrame   # file and csn of several rows, and whether these are the same; input of both
+
+
+def hashed(drops: DataFrame, columns: tuple[str, ...] = APPOINTMENT_FILE_COLUMNS) -> DataFrame:
+    """Rows with two independent hashes of all file columns, or of ``columns``, by which whole rows are compared."""
+    row = row_hash(*columns)
+    return drops.withColumns({"hash": row, "hash2": F.xxhash64(F.lit("2"), F.struct(*columns), row)})
+
+
+def judged(rows: DataFrame, *spread_by: str) -> DataFrame:
+    """Hashed rows with the final reason of each, null if accepted; an accepted row stays once per file and csn.
+
+    ``rows`` carry the reason for which each is rejected on its own. Rows of one file and csn must
+    agree in the ``spread_by`` columns, by which they may have been dealt to tasks before. The rows
+    are sorted once, by file first, as a write by file needs them.
+    """
+    alike = F.when(F.col("reason").isNotNull(), F.col("hash"))  # rejected rows need no company
+    order = Window.partitionBy(SOURCE_FILE, *spread_by, "csn", "alike").orderBy("hash", "hash2")
+    group = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seen = rows.withColumn("alike", alike).withColumns({
+        "nth": F.row_number().over(order),
+        "differ": (F.min("hash").over(group) != F.max("hash").over(group)) | (F.min("hash2").over(group) != F.max("hash2").over(group))})
+    reason = F.when(F.col("reason").isNull() & F.col("differ"), CONFLICTING_DUPLICATE).otherwise(F.col("reason"))
+    return seen.withColumn("reason", reason).filter("nth = 1 or reason is not null").drop("alike", "nth", "differ", "hash", "hash2")
+
+
+def reasoned(drops: DataFrame) -> DataFrame:
+    """Rows with the reason for which each is rejected on its own; the reader's, in a column reject_reason, comes first."""
+    return drops.withColumn("reason", row_reason(F.col("reject_reason") if "reject_reason" in drops.columns else None))
 
 
 def validate(drops: DataFrame, keep: list[str] | None = None) -> Validated:
     """Split staged file rows into accepted (one per file and csn) and rejected rows with a reason.
 
-    Whole rows are compared by two hashes, which combine map-side; only the few rows that
-    share a file and csn are moved and reduced to one. The accepted rows carry the ``keep``
-    columns (all 51 by default). Rows that the reader found malformed carry its reason in a
-    column reject_reason.
+    The accepted rows carry the ``keep`` columns (all 51 by default).
     """
     kept = [c for c in APPOINTMENT_FILE_COLUMNS if keep is None or c in keep or c == "csn"]
-    tagged = drops.withColumn("reason", row_reason(F.col("reject_reason") if "reject_reason" in drops.columns else None))
-    ok = tagged.filter(F.col("reason").isNull())
-    key = [SOURCE_FILE, "csn"]
-    hashed = ok.select(*key, row_hash(*APPOINTMENT_FILE_COLUMNS).alias("h"), row_hash(*APPOINTMENT_FILE_COLUMNS[::-1]).alias("g"))
-    same = (F.min("h") == F.max("h")) & (F.min("g") == F.max("g"))
-    repeated = hashed.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), same.alias("same")).filter("n > 1").select(*key, "same")
-    row = F.struct(*kept).alias("row")
-    single = ok.join(repeated, key, "left_anti").select(*key, row)
-    copies = ok.join(repeated.filter("same"), key, "left_semi").select(*key, row).dropDuplicates(key)
-    conflicting = ok.join(repeated.filter("not same"), key, "left_semi").withColumn("reason", F.lit(CONFLICTING_DUPLICATE))
-    return Validated(single.unionByName(copies), tagged.filter(F.col("reason").isNotNull()).unionByName(conflicting), repeated)
+    rows = judged(reasoned(hashed(drops)))
+    return Validated(rows.filter("reason is null").select(SOURCE_FILE, "csn", F.struct(*kept).alias("row")), rows.filter("reason is not null"))
 
 
 def rejection_summary(rejected: DataFrame) -> DataFrame:

@@ -138,3 +138,24 @@ def test_resending_files_changes_nothing_but_logs_updates(spark):
     assert log and all(r.rows_inserted is None for r in log)
     assert sum(r.rows_updated for r in log) == store.changes().filter(
         F.col("file_name").startswith("appt_feed_30")).count()
+
+
+def test_wide_rows_are_shuffled_once_to_be_judged(spark):
+    base = scale_dir("odd")
+    drops = read_table(spark, base, "appointment_drops")
+    tables = AppointmentTables(spark, new_work_dir(spark, "judged"))
+    sizes = {r.source_file: r.n_rows for r in ingest.file_contents(drops).collect()}
+    plan = tables._judged(drops, sorted(sizes), sizes)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"[-:] Exchange|\+- Exchange", plan)) == 1 and len(re.findall(r"- Sort ", plan)) == 1
+    assert "SortMergeJoin" not in plan
+
+
+def test_file_dealt_in_shares_keeps_repeats_together(spark, monkeypatch):
+    from clinicframe.operators import appointment_tables
+    drops = read_table(spark, scale_dir("odd"), "appointment_drops")
+    expected = load_new_files(AppointmentTables(spark, new_work_dir(spark, "whole")), drops)
+    monkeypatch.setattr(appointment_tables, "ROWS_PER_SHARE", 2)
+    monkeypatch.setattr(appointment_tables, "ROWS_PER_TASK", 5)
+    shared = load_new_files(AppointmentTables(spark, new_work_dir(spark, "shares")), drops)
+    for read in ("table", "quarantine", "changes", "accepted"):
+        assert Counter(map(str, getattr(shared, read)().collect())) == Counter(map(str, getattr(expected, read)().collect()))
