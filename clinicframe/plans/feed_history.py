@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clinicframe import config
 from clinicframe.functions.dates import file_date
 from clinicframe.functions.text import norm_eq
-from clinicframe.operators.ingest import clean_columns, file_index
+from clinicframe.operators.ingest import clean_columns, file_index, hashed
 from clinicframe.schemas import APPOINTMENT_FILE_COLUMNS, SOURCE_FILE
 
 
@@ -22,9 +22,9 @@ def _cleaned(accepted: DataFrame, files: list[str]) -> DataFrame:
 def appointment_version_history(accepted: DataFrame, files: list[str]) -> DataFrame:
     """One row per version of an encounter with the file dates between which it held."""
     order = Window.partitionBy("csn").orderBy(SOURCE_FILE)
-    content = F.struct(*[c for c in APPOINTMENT_FILE_COLUMNS if c != "data_import_date"])
-    rows = _cleaned(accepted, files).withColumn("content", content).withColumn("before", F.lag("content").over(order))
-    began = rows.filter(F.col("before").isNull() | ~F.col("content").eqNullSafe(F.col("before")))
+    rows = hashed(_cleaned(accepted, files), tuple(c for c in APPOINTMENT_FILE_COLUMNS if c != "data_import_date"))
+    rows = rows.withColumns({f"{h}_before": F.lag(h).over(order) for h in ("hash", "hash2")})
+    began = rows.filter("hash_before is null or hash != hash_before or hash2 != hash2_before")
     start = file_date(SOURCE_FILE)
     return began.select(*APPOINTMENT_FILE_COLUMNS, F.row_number().over(order).cast("int").alias("version"),
                         start.alias("valid_from"), F.lead(start).over(order).alias("valid_to"))
