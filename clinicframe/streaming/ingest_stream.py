@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicframe.operators.appointment_tables import AppointmentTables
+from clinicframe.operators.ingest import file_contents
 from clinicframe.schemas import SOURCE_FILE
 from clinicframe.sources.delimited import stream_appointment_files
 
@@ -23,8 +24,8 @@ def apply_batch(tables: AppointmentTables):
     def _apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            files = sorted(r[0] for r in rows.select(SOURCE_FILE).distinct().collect())
-            tables.load(rows, files)
+            contents = sorted(tuple(r) for r in file_contents(rows).collect())
+            tables.load(rows, [r[0] for r in contents], contents)
         finally:
             rows.unpersist()
     return _apply
