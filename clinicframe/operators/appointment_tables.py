@@ -38,6 +38,7 @@ SCHEMAS = {
 
 ROWS_PER_TASK = 250_000  # few enough to be sorted in memory
 ROWS_PER_SHARE = 50_000  # rows of one file that stay together
+ROWS_TO_SEND = 1_000_000  # up to so many new rows, their keys are sent to all tasks
 
 
 class AppointmentTables:
@@ -118,7 +119,7 @@ class AppointmentTables:
         known = self.files().drop("applied_at")
         other = [tuple(r) for r in known.collect() if r[0] not in set(files)]
         n_rows = sum(r[1] for r in contents) + sum(r[1] for r in other)
-        self._append_log([*contents, *[r[:3] for r in other]], {*other}, self._merge(files, before, self._tasks(n_rows)))
+        self._append_log([*contents, *[r[:3] for r in other]], {*other}, self._merge(files, before, self._tasks(n_rows), sum(r[1] for r in contents)))
 
     def _judged(self, rows: DataFrame, files: list[str], sizes: dict[str, int]) -> DataFrame:
         """Judged rows and one without values per file, each file dealt in shares of bounded size to all tasks in turn."""
@@ -146,15 +147,20 @@ class AppointmentTables:
         logged = self.spark.createDataFrame([r for r in found if r not in known], SCHEMAS["log"].rsplit(",", 1)[0])
         logged.withColumn("applied_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
-    def _merge(self, files: list[str], before: set[str], tasks: int) -> list[tuple]:
-        """Bring changes and table up to date with the rows of ``files``; ``before`` are all files that had rows.
+    def _parted(self, brought: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Rows of the appointment table whose encounters are in ``brought``, a small batch, and all others, which stay where they are read."""
+        stored, keys = self._read("table").filter("csn is not null"), F.broadcast(brought.select("csn"))
+        return stored.join(keys, "csn", "left_semi").drop("part"), stored.join(keys, "csn", "left_anti")
+
+    def _merge(self, files: list[str], before: set[str], tasks: int, n_new: int) -> list[tuple]:
+        """Bring changes and table up to date with the ``n_new`` rows of ``files``; ``before`` are all files that had rows.
 
         Returns (file, inserted, updated) for each file whose changes were written, null where there are none.
         """
         replaced = sorted(before & set(files))
         brought = self._rows(files)
         held = self._read("table").filter("csn is not null").drop("part")
-        touched = set(files)
+        touched, unchanged = set(files), None
         if before and self._read("table").select("part").distinct().count() < self.parts:
             touched |= before
             pool = _versions(self._rows())
@@ -163,6 +169,8 @@ class AppointmentTables:
             others = self._rows().filter(~F.col(SOURCE_FILE).isin(files)).join(gone, "csn", "left_semi")
             pool = held.join(gone, "csn", "left_anti").unionByName(_versions(others)).unionByName(_versions(brought))
         else:
+            if before and n_new <= ROWS_TO_SEND:
+                held, unchanged = self._parted(brought)
             pool = held.unionByName(_versions(brought))
         first = pool.groupBy("csn").agg(F.min("first_file").alias("first_file"))
         if before and min(files) <= max(before):  # rows of other files may have become the first of their encounter, or no longer be it
@@ -185,7 +193,10 @@ class AppointmentTables:
         dealt = pool.withColumn("slot", F.pmod(F.xxhash64("csn"), F.lit(slots)).cast("int")).unionByName(empty, allowMissingColumns=True)
         dealt = dealt.repartitionById(slots, "slot").withColumn("part", F.col("slot") % self.parts)
         versions = Window.partitionBy("part", "slot", "csn").orderBy("last_file")
-        merged = dealt.withColumns({"first_file": F.min("first_file").over(versions), "later": F.lead("last_file").over(versions)}).filter("later is null")
+        merged = dealt.withColumns({"first_file": F.min("first_file").over(versions), "later": F.lead("last_file").over(versions)}).filter(
+            "later is null").drop("slot", "later")
+        if unchanged is not None:
+            merged = merged.unionByName(unchanged)
         order = ingest.file_index(self.spark, sorted({*self.applied_files(), *files})).withColumnRenamed(SOURCE_FILE, "last_file")
         due = order.select("last_file", (F.lit(order.count() + 1) - F.col("idx")).alias("due"))
         rows = merged.join(F.broadcast(due), "last_file", "left")

@@ -159,3 +159,27 @@ def test_file_dealt_in_shares_keeps_repeats_together(spark, monkeypatch):
     shared = load_new_files(AppointmentTables(spark, new_work_dir(spark, "shares")), drops)
     for read in ("table", "quarantine", "changes", "accepted"):
         assert Counter(map(str, getattr(shared, read)().collect())) == Counter(map(str, getattr(expected, read)().collect()))
+
+
+def test_a_small_file_leaves_other_encounters_unshuffled(spark, monkeypatch):
+    from clinicframe.operators import appointment_tables
+    drops = read_table(spark, scale_dir("odd"), "appointment_drops")
+    *earlier, last = ingest.file_names(drops)[-6:]
+    written, write = [], AppointmentTables._write
+
+    def noted(tables, name, rows, by):
+        if name == "table":
+            written.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write(tables, name, rows, by)
+
+    monkeypatch.setattr(AppointmentTables, "_write", noted)
+    found = {}
+    for rows_to_send in (-1, 1_000_000):
+        monkeypatch.setattr(appointment_tables, "ROWS_TO_SEND", rows_to_send)
+        tables = AppointmentTables(spark, new_work_dir(spark, "small-file"))
+        tables.load(drops, earlier)
+        tables.load(drops, [last])
+        found[rows_to_send] = {read: Counter(map(str, getattr(tables, read)().collect())) for read in ("table", "changes", "quarantine")}
+        found[rows_to_send]["log"] = Counter(map(str, tables.log().collect()))
+    assert found[-1] == found[1_000_000]
+    assert "LeftAnti" in written[-1] and "LeftAnti" not in written[1]
