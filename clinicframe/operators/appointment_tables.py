@@ -169,7 +169,7 @@ class AppointmentTables:
             others = self._rows().filter(~F.col(SOURCE_FILE).isin(files)).join(gone, "csn", "left_semi")
             pool = held.join(gone, "csn", "left_anti").unionByName(_versions(others)).unionByName(_versions(brought))
         else:
-            if before and n_new <= ROWS_TO_SEND:
+            if before and min(files) > max(before) and n_new <= ROWS_TO_SEND:  # an earlier file may change what others logged
                 held, unchanged = self._parted(brought)
             pool = held.unionByName(_versions(brought))
         first = pool.groupBy("csn").agg(F.min("first_file").alias("first_file"))
