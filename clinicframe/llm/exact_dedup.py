@@ -61,8 +61,8 @@ def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     groups = duplicate_groups(docs, id_col, text_col).filter("group_size > 1")
     texts = stored(groups.groupBy(F.col(id_col).alias("id"), "digest", "kept").agg((F.count(F.lit(1)) > 1).alias("again")).filter("again or not kept"), "dedup-copies")
     by_id = texts.groupBy("id").agg(F.collect_list(F.struct("digest", "kept")).alias("copies"))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("body"))
-    digest = F.when(F.col("copies").isNotNull(), F.sha2(normalised("body"), 256))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).alias("id"))  # the join moves each text once
+    digest = F.when(F.col("copies").isNotNull(), F.sha2(normalised(f"doc.`{text_col}`"), 256))
     rows = rows.join(by_id, "id", "left").select("doc", "id", "copies", digest.alias("digest"))
     rows = rows.select("doc", "id", "digest", F.get(F.filter("copies", lambda c: c["digest"] == F.col("digest")), F.lit(0))["kept"].alias("kept"))
     left = rows.filter("kept is null").select("doc")

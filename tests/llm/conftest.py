@@ -20,3 +20,14 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(odd_docs):
     return odd_docs.filter("false")
+
+
+@pytest.fixture(scope="session")
+def joined_rows():
+    """The columns that a result's last join takes from its left side, with their types."""
+    def found(df) -> str:
+        node = df._jdf.queryExecution().optimizedPlan()
+        while node.nodeName() != "Join":
+            node = node.children().head()
+        return node.children().head().schema().simpleString()
+    return found

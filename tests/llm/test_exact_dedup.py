@@ -47,3 +47,10 @@ def test_repeated_ids_keep_one_result_per_row(spark, tmp_path):
     assert sizes[10] == sizes[699] == [(10, 690)]
     left = without_duplicates(docs).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in left) == [(0, ""), (0, "c"), (1, left[[r.doc_id for r in left].index(1)].text), (2, "c"), (2, "d"), (10, "often")]
+
+
+def test_each_text_is_joined_once(spark, joined_rows):
+    docs = spark.createDataFrame([(1, "a b"), (2, "a  b"), (3, "c")], "doc_id long, text string")
+    left = without_duplicates(docs)
+    assert joined_rows(left).count("string") == 1
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
