@@ -16,8 +16,11 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,25 +36,46 @@ PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
 class UnitTokenizer:
-    """Token ids of whole texts as little-endian unsigned 32-bit bytes, encoding each distinct unit once."""
+    """Token ids of whole texts as little-endian unsigned 32-bit bytes, encoding each distinct unit once.
 
-    def __init__(self, path: str, remembered: int = 150_000):
+    Many new units are encoded as one text, which takes half the time of single ones. The tokens'
+    lengths in bytes then tell which ids belong to which unit.
+    """
+
+    def __init__(self, path: str, remembered: int = 400_000, together: int = 100):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task its core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary, special = self.tokenizer.get_vocab(), self.tokenizer.get_added_tokens_decoder()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():  # a byte-level token is written with one character for each byte
+            self.n_bytes[i] = len(token.encode()) if i in special else len(token)
         self.known: dict[str, bytes] = {}
-        self.remembered = remembered
+        self.remembered, self.together = remembered, together
+
+    def _learn(self, units: list[str], together: int) -> None:
+        for i in range(0, len(units), 20_000):
+            part = units[i:i + 20_000]
+            found = self.tokenizer.encode_batch_fast(["".join(part[k:k + together]) for k in range(0, len(part), together)], add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(x.ids for x in found), "<u4")
+            unit_ends = np.cumsum(pa.compute.binary_length(pa.array(part, pa.string())).to_numpy())
+            ends = 4 * (np.searchsorted(np.cumsum(self.n_bytes[ids]), unit_ends) + 1)
+            raw, start = ids.tobytes(), 0
+            for unit, end in zip(part, ends.tolist(), strict=True):
+                self.known[unit] = raw[start:end]
+                start = end
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         units = [UNIT.findall(x) for x in texts]
         if len(self.known) > self.remembered:
-            self.known.clear()
-        new = list({u for x in units for u in x if u not in self.known})
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            for unit, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[unit] = b"".join(x.to_bytes(4, "little") for x in found.ids)
+            self.known = {u: self.known[u] for u in self.known.keys() & set().union(*units)}
+        alone, joined = [], []
+        for u in set().union(*units).difference(self.known):
+            # Only a unit from a space to the end of a word stays a unit of its own between others.
+            (joined if u[0] == " " and not u[-1].isspace() else alone).append(u)
+        self._learn(alone, 1)
+        self._learn(joined, self.together)
         for x in units:
             yield b"".join(map(self.known.__getitem__, x))
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from clinicframe.llm.packing import OpenSequences, cut, document_sequences, packed_documents, tokenizer
+from clinicframe.llm.packing import OpenSequences, UnitTokenizer, cut, document_sequences, packed_documents, tokenizer
 from clinicframe.sources.tables import read_table
 
 PATH = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
@@ -33,6 +33,25 @@ def test_the_name_of_a_special_token_is_that_token():
     assert list(struct.unpack("<4I", next(tokenizer(PATH).encode([text])))) == PLAIN.encode(text, add_special_tokens=False).ids
 
 
+def test_new_units_are_encoded_together_and_common_ones_kept():
+    class Counting:
+        asked = 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.asked += len(texts)
+            return PLAIN.encode_batch_fast(texts, **options)
+
+    # Made-up words for the test.
+    texts = [" ".join(f"w{k * j}é{k}" for k in range(1000)) + " <|endoftext|>! \n" for j in range(1, 4)]
+    encoder = UnitTokenizer(PATH, remembered=500)
+    encoder.tokenizer = Counting()
+    for text in texts:
+        assert [*struct.unpack(f"<{len(ids_of(text)) - 1}I", next(encoder.encode([text]))), 0] == ids_of(text)
+    assert encoder.tokenizer.asked < 50
+    asked = encoder.tokenizer.asked
+    assert b"".join(encoder.encode(texts[2:])) and encoder.tokenizer.asked == asked
+
+
 def test_cuts_only_long_documents():
     assert cut(2048, 2048) == [(0, 2048)] and cut(2049, 2048) == [(0, 1), (1, 2048)] and cut(4096, 2048) == [(0, 2048), (2048, 2048)]
 
